@@ -103,3 +103,27 @@ def exact_sum(value: str | Column, weight: str | Column | None = None) -> Column
 
 def hours_label(ts: str | Column) -> Column:
     return F.date_format(col(ts), "HH:mm:ss")
+
+
+def exact_sum_parts(value: str | Column, weight: str | Column | None = None,
+                    prefix: str = "_s") -> list[Column]:
+    """Partial aggregates of :func:`exact_sum`, for pre-aggregating before a shuffle.
+
+    Merge them later with :func:`exact_sum_merge` using the same prefix.
+    """
+    v = col(value)
+    exact = v.try_cast(SUM_TYPE)
+    plain = v
+    if weight is not None:
+        w = col(weight)
+        exact = exact * w.cast(T.DecimalType(10, 0))
+        plain = v * w
+    bad = (F.isnan(v) | (F.abs(v) == F.lit(float("inf")))).cast("int")
+    return [F.sum(exact).alias(f"{prefix}_dec"), F.sum(plain).alias(f"{prefix}_dbl"),
+            F.max(bad).alias(f"{prefix}_bad")]
+
+
+def exact_sum_merge(prefix: str = "_s") -> Column:
+    """Combine partial sums made by :func:`exact_sum_parts`."""
+    return F.when(F.max(f"{prefix}_bad") == 1, F.sum(f"{prefix}_dbl")).otherwise(
+        F.sum(f"{prefix}_dec").cast("double"))
