@@ -41,14 +41,18 @@ def cluster_by_date(df: DataFrame, date_col: str, *spread: str) -> DataFrame:
 
 
 def append_partitioned(df: DataFrame, path: str, date_col: str = "orderDate",
-                       spread: tuple[str, ...] = ()) -> None:
+                       spread: tuple[str, ...] = (), observation=None) -> None:
     """Append ``df`` to a Parquet table partitioned by ``date_col``.
 
     New columns are allowed; readers merge the file schemas.  Rows with a
-    null date land in the default (null) partition.
+    null date land in the default (null) partition.  An ``Observation``
+    given here counts the written rows; it sits above the range exchange, so
+    the partitioner's sampling pass does not count them again.
     """
-    (cluster_by_date(df, date_col, *spread)
-     .write.mode("append").partitionBy(date_col).parquet(path))
+    clustered = cluster_by_date(df, date_col, *spread)
+    if observation is not None:
+        clustered = clustered.observe(observation, F.count(F.lit(1)).alias("rows"))
+    clustered.write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
