@@ -105,30 +105,31 @@ def quality_counts(bronze: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def validation(bronze: DataFrame, products: DataFrame) -> DataFrame:
-    """Per bronze row: ``valid`` and the ascending list of failed rules.
+    """Bronze rows with ``valid`` and the ascending list of failed rules.
 
-    The product check joins only the item entries whose product is unknown,
-    reduced to distinct row keys, back to the rows.
+    All rules but one are per-row expressions.  The product rule needs the
+    catalogue: item entries with an unknown product are reduced to distinct
+    row keys, which a left join brings back to the rows (adaptive execution
+    broadcasts that side when it turns out small).
     """
-    flags = row_flags(bronze)
     key = ["batch_id", "topic", "partition", "offset"]
     lines = bronze.select(*key, F.explode("parsedValue.items.productId").alias("productId"))
     p = dims.bounded_broadcast(products.select("item_id"), dims.MAX_BROADCAST_PRODUCTS)
     bad_keys = lines.join(p, lines["productId"] == p["item_id"], "left_anti").select(*key).distinct()
-    bad_keys = bad_keys.withColumn("unknown_product", F.lit(True))
-    rows = flags.join(bad_keys, key, "left")
+    rows = bronze.join(bad_keys.withColumn("_unknown_product", F.lit(True)), key, "left")
+    pv = "parsedValue"
+    customer = F.col(f"{pv}.customerId")
     checks = {
-        "bad_amount": F.col("bad_amount"),
-        "bad_order_time": F.col("bad_order_time"),
-        "bad_quantity": bad_quantity_lines(F.col("items")) > 0,
-        "blank_customer": F.col("customerId").isNull() | (F.trim(F.col("customerId")) == ""),
-        "empty_items": F.col("empty_items"),
-        "unknown_order_status": F.col("unknown_order_status"),
-        "unknown_payment_method": F.col("unknown_payment_method"),
-        "unknown_payment_status": F.col("unknown_payment_status"),
-        "unknown_product": F.coalesce(F.col("unknown_product"), F.lit(False)),
+        "bad_amount": bad_amount(F.col(f"{pv}.totalAmount")),
+        "bad_order_time": order_time(f"{pv}.orderDate").isNull(),
+        "bad_quantity": bad_quantity_lines(F.col(f"{pv}.items")) > 0,
+        "blank_customer": customer.isNull() | (F.trim(customer) == ""),
+        "empty_items": n_items(f"{pv}.items") == 0,
+        "unknown_order_status": not_in_domain(F.col(f"{pv}.orderStatus"), ORDER_STATUSES),
+        "unknown_payment_method": not_in_domain(F.col(f"{pv}.paymentMethod"), PAYMENT_METHODS),
+        "unknown_payment_status": not_in_domain(F.col(f"{pv}.paymentStatus"), PAYMENT_STATUSES),
+        "unknown_product": F.coalesce(F.col("_unknown_product"), F.lit(False)),
     }
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in sorted(checks.items())]))
-    return rows.select("batch_id", "partition", "offset", "orderId",
-                       (F.size(reasons) == 0).alias("valid"), F.array_sort(reasons).alias("reasons"),
-                       "topic")
+    return rows.select(*bronze.columns, (F.size(reasons) == 0).alias("valid"),
+                       F.array_sort(reasons).alias("reasons"))

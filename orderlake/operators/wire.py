@@ -27,6 +27,17 @@ TRANSPORT = ("topic", "partition", "offset", "timestamp", "timestampType")
 REASONS = ("null_value", "short_frame", "bad_magic", "unknown_schema", "bad_body")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before per-record Python work when the input
+    has fewer partitions than the cluster has cores (a few large files).
+    Inputs that are already split widely are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def unframe(records: DataFrame) -> DataFrame:
     """Transport columns, key as text, schema id as decimal text, and the body."""
     return records.select(
@@ -118,7 +129,7 @@ def decode(records: DataFrame, registry: Registry, keep: tuple[str, ...] = ("key
         frame_reason(records, registry).alias("_frame_reason"),
         frame_body("value").alias("_body"),
     )
-    framed = framed.withColumn("_body", F.when(F.col("_frame_reason").isNull(), F.col("_body")))
+    framed = spread(framed.withColumn("_body", F.when(F.col("_frame_reason").isNull(), F.col("_body"))))
     in_schema = framed.schema
     ddl = avro.to_spark_ddl(merged)
     out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in in_schema.fields)
@@ -178,4 +189,4 @@ def encode(orders: DataFrame, registry: Registry, writer_id: int | None = None)
     out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                         for f in orders.schema.fields if f.name != "parsedValue")
     out_ddl += ", value binary"
-    return orders.mapInArrow(_encode_batches(text, writer_id, fields), out_ddl)
+    return spread(orders).mapInArrow(_encode_batches(text, writer_id, fields), out_ddl)

@@ -88,22 +88,30 @@ def quality_report(spark: SparkSession, folder: str, target: str | None = None,
     return written
 
 
+VERDICT_COLUMNS = ("batch_id", "partition", "offset", "orderId", "valid", "reasons")
+
+
 def validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bronze row: whether it passes every value-domain rule, and which fail."""
     t = Tables(spark, folder)
-    return quality.validation(t.bronze_orders, t.products)
+    rows = quality.validation(t.bronze_orders, t.products)
+    return rows.select(*[F.col("parsedValue.orderId").alias(c) if c == "orderId" else c for c in VERDICT_COLUMNS])
+
 
+def validate_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Check every bronze row and write it once, split by verdict.
 
-def validate_orders(spark: SparkSession, folder: str, valid_path: str | None = None,
-                    quarantine_path: str | None = None) -> DataFrame:
-    """Check every bronze row; pass valid rows on and quarantine the rest with reasons."""
+    ``<target>/valid=true`` holds the rows passed on; ``<target>/valid=false``
+    the quarantined rows with their ``reasons``.  Returns the verdict of
+    every row.
+    """
     t = Tables(spark, folder)
-    base = run_dir(spark, "validate")
-    verdicts = quality.validation(t.bronze_orders, t.products)
-    key = ["batch_id", "topic", "partition", "offset"]
-    rows = t.bronze_orders.join(verdicts.select(*key, "valid", "reasons").dropDuplicates(key), key)
-    sinks.overwrite(rows.filter("valid").drop("valid", "reasons"), valid_path or f"{base}/valid")
-    sinks.overwrite(rows.filter(~F.col("valid")).drop("valid"), quarantine_path or f"{base}/quarantine")
-    return verdicts.select("batch_id", "partition", "offset", "orderId", "valid", "reasons")
+    path = target or f"{run_dir(spark, 'validate')}/checked_orders"
+    rows = quality.validation(t.bronze_orders, t.products)
+    sinks.overwrite(rows, path, partition_by=("valid",))
+    written = spark.read.schema(rows.schema).parquet(path)
+    return written.select(*[F.col("parsedValue.orderId").alias(c) if c == "orderId" else c
+                            for c in VERDICT_COLUMNS])
 
 
 def amount_outliers(spark: SparkSession, folder: str, width: float = FENCE_WIDTH) -> DataFrame:

@@ -31,25 +31,26 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def cluster_by_date(df: DataFrame, date_col: str, *spread: str) -> DataFrame:
-    """Range-partition rows on the date (then ``spread`` columns) before a
-    date-partitioned write: each task writes one or two date folders, and a
-    date holding many rows is split across tasks instead of landing in one.
+def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
+    """Hash rows on the date before a date-partitioned write (``REBALANCE``).
+
+    Each task then writes few date folders, so files stay few and large.
+    Adaptive execution splits a partition that grows beyond the advisory
+    size, so a date holding a large share of the rows is written by several
+    tasks rather than one, and merges small ones.
     """
-    keys = [F.col(date_col)] + [F.col(c) for c in spread]
-    return df.repartitionByRange(*keys)
+    return df.hint("rebalance", date_col)
 
 
 def append_partitioned(df: DataFrame, path: str, date_col: str = "orderDate",
-                       spread: tuple[str, ...] = (), observation=None) -> None:
+                       observation=None) -> None:
     """Append ``df`` to a Parquet table partitioned by ``date_col``.
 
     New columns are allowed; readers merge the file schemas.  Rows with a
     null date land in the default (null) partition.  An ``Observation``
-    given here counts the written rows; it sits above the range exchange, so
-    the partitioner's sampling pass does not count them again.
+    given here counts the written rows.
     """
-    clustered = cluster_by_date(df, date_col, *spread)
+    clustered = cluster_by_date(df, date_col)
     if observation is not None:
         clustered = clustered.observe(observation, F.count(F.lit(1)).alias("rows"))
     clustered.write.mode("append").partitionBy(date_col).parquet(path)
