@@ -73,4 +73,5 @@ def with_customers(df: DataFrame, customers: DataFrame, key: str = "customerId")
         F.col("customer_id").alias("_cid"), "name", "email", "phone",
         F.col("address").alias("home_address"),
     )
+    c = dims.bounded_broadcast(c, dims.MAX_BROADCAST_CUSTOMERS)
     return df.join(c, df[key] == c["_cid"], "left").drop("_cid")

@@ -410,17 +410,26 @@ def report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def analytics_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def analytics_report(spark: SparkSession, folder: str, target: str | None = None,
+                     parallel: int = 4) -> DataFrame:
     """Write every report table and the fraud alert table; return an inventory.
 
-    One row per written table: ``section``, ``n_rows`` and ``path``.
+    The sections are independent jobs, submitted from a few driver threads
+    so that they share the cluster.  One row per written table: ``section``,
+    ``n_rows`` and ``path``.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     target = target or run_dir(spark, "report")
-    alerts_path = f"{target}/fraud_alerts"
-    fraud.publish_alerts(fraud.velocity_alerts(Tables(spark, folder).bronze_orders), alerts_path)
-    rows = [("fraud_alerts", spark.read.parquet(alerts_path).count(), alerts_path)]
-    for name, df in report_tables(spark, folder).items():
+    sections = {"fraud_alerts": fraud.velocity_alerts(Tables(spark, folder).bronze_orders)}
+    sections.update(report_tables(spark, folder))
+
+    def publish(item):
+        name, df = item
         path = f"{target}/{name}"
         sinks.overwrite(df, path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(publish, sections.items()))
     return spark.createDataFrame(rows, "section string, n_rows bigint, path string")

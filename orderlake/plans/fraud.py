@@ -84,14 +84,17 @@ def shared_address_rings(spark: SparkSession, folder: str,
     # (a star per address, never all pairs).
     anchor = cust.groupBy("home").agg(F.min("customer_id").alias("anchor"))
     home_edges = cust.join(anchor, "home").select(F.col("customer_id").alias("src"), F.col("anchor").alias("dst"))
-    # Deliveries: distinct orders of a known customer to someone else's home.
+    # Deliveries: distinct orders of a known customer to a customer's home.
+    # Everyone living there is already joined to the home's anchor, so one
+    # edge to the anchor links the sender to all of them; a sender who is
+    # the only resident gives a self-loop, which links nothing.
     o = orders.order_grain(t.bronze_orders, "customerId", "shippingAddress")
     o = o.join(cust.select(F.col("customer_id").alias("customerId")), "customerId", "left_semi")
     o = o.select("customerId", normalized_address("shippingAddress").alias("home"))
     per_home = o.groupBy("customerId", "home").agg(F.count(F.lit(1)).alias("n"))
     per_home = per_home.filter(F.col("n") >= min_deliveries)
-    delivery_edges = per_home.join(cust, "home").filter(F.col("customer_id") != F.col("customerId")).select(
-        F.col("customerId").alias("src"), F.col("customer_id").alias("dst"))
+    delivery_edges = per_home.join(anchor, "home").select(
+        F.col("customerId").alias("src"), F.col("anchor").alias("dst"))
     comps = graph.connected_components(home_edges.unionByName(delivery_edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
     rings = comps.join(sizes.filter(F.col("ring_size") >= 2), "component")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_PRODUCTS = 2_000_000
 MAX_BROADCAST_RATES = 100_000
 MAX_BROADCAST_PLACES = 2_000_000
+MAX_BROADCAST_CUSTOMERS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

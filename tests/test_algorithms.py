@@ -94,3 +94,37 @@ def test_approx_quantiles_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_rings_match_union_find(spark, data_dir, name):
+    import os
+
+    from orderlake.plans import fraud, sql
+    from tests.oracle import duck
+
+    folder = os.path.join(data_dir, name)
+    con = duck(folder)
+    norm = "trim(regexp_replace(lower({0}), '\\s+', ' ', 'g'))"
+    customers = con.execute(f"SELECT customer_id, {norm.format('address')} FROM customers").fetchall()
+    deliveries = con.execute(f"""
+        WITH {sql.FIRST_COPIES}
+        SELECT f.parsedValue.customerId, c.customer_id FROM first_copies f
+        JOIN customers c ON {norm.format('f.parsedValue.shippingAddress')} = {norm.format('c.address')}
+        WHERE f.parsedValue.customerId IN (SELECT customer_id FROM customers)
+          AND f.parsedValue.customerId <> c.customer_id
+        GROUP BY 1, 2 HAVING count(*) >= 3""").fetchall()
+    by_home = {}
+    for cid, home in customers:
+        by_home.setdefault(home, []).append(cid)
+    edges = [(cid, cid) for cid, _ in customers]
+    edges += [(ids[0], other) for ids in by_home.values() for other in ids[1:]]
+    edges += deliveries
+    comp = union_find(edges)
+    members = {}
+    for node, root in comp.items():
+        members.setdefault(root, []).append(node)
+    want = {n: (min(ms, key=lambda s: s.encode()), len(ms))
+            for ms in members.values() if len(ms) >= 2 for n in ms}
+    got = {r.customer_id: (r.ring_id, r.ring_size) for r in fraud.shared_address_rings(spark, folder).collect()}
+    assert got == want
