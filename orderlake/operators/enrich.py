@@ -56,6 +56,29 @@ def resolve_addresses(addresses: DataFrame, places: DataFrame,
                          loc["country"].alias("country"))
 
 
+def resolve_with(addresses: DataFrame, resolver, address: str = "shippingAddress") -> DataFrame:
+    """Resolve each distinct address once with a caller-supplied resolver.
+
+    ``resolver(pandas.Series of addresses) -> pandas.Series of place names``
+    (comma-separated, ending in city, postal code, country; None when not
+    found) runs in Arrow batches on the executors, once per distinct address,
+    for example against a geocoding service reachable from the cluster.
+    """
+    import pandas as pd
+
+    distinct = addresses.select(address).distinct()
+
+    def run(batches):
+        for pdf in batches:
+            names = resolver(pdf[address])
+            yield pd.DataFrame({address: pdf[address], "display_name": list(names)})
+
+    named = distinct.mapInPandas(run, f"`{address}` string, display_name string")
+    loc = location("display_name")
+    return named.select(address, loc["city"].alias("city"), loc["postal_code"].alias("postal_code"),
+                        loc["country"].alias("country"))
+
+
 def with_location(df: DataFrame, resolved: DataFrame, address: str = "shippingAddress") -> DataFrame:
     """Attach a resolved address table back to the rows by address.
 

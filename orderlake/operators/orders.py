@@ -83,3 +83,13 @@ def order_grain(bronze: DataFrame, *fields: str, transport: bool = False) -> Dat
 
 def with_item_count(df: DataFrame, items: str = "items", name: str = "n_items") -> DataFrame:
     return df.withColumn(name, n_items(items))
+
+
+def batch_rows(df: DataFrame, batch_id: str) -> DataFrame:
+    """The rows of one lineage batch (pushed down to the scan as a filter)."""
+    return df.filter(F.col("batch_id") == F.lit(batch_id))
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a result, for a look at it."""
+    return df.limit(n)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import use_utc
 
+TABLE_NAMES = ("order_records", "bronze_orders", "schema_registry", "products", "coin_rates",
+               "customers", "place_lookup")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

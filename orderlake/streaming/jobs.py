@@ -48,6 +48,37 @@ def null_customers(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("emptyCustomerIdCount"))
 
 
+COUNTER_SQL = {
+    "high_value_orders": "SELECT COUNT(*) AS highValueOrderCount FROM {view} WHERE totalAmount > {threshold}",
+    "items_per_customer": ("SELECT customerId, COUNT(*) AS itemCount FROM "
+                           "(SELECT customerId, EXPLODE(items) AS item FROM {view}) GROUP BY customerId"),
+    "empty_customer_ids": "SELECT COUNT(*) AS emptyCustomerIdCount FROM {view} WHERE customerId IS NULL",
+}
+
+
+def counters_by_sql(bronze: DataFrame, view: str = "order_counter_input",
+                    threshold: float = HIGH_VALUE_AMOUNT) -> dict[str, DataFrame]:
+    """The three counters written as SQL over a temp view of the (streaming) projection."""
+    bronze.select("batch_id", F.col("parsedValue.totalAmount").alias("totalAmount"),
+                  F.col("parsedValue.customerId").alias("customerId"),
+                  F.col("parsedValue.items").alias("items")).createOrReplaceTempView(view)
+    spark = bronze.sparkSession
+    return {name: spark.sql(text.format(view=view, threshold=threshold)) for name, text in COUNTER_SQL.items()}
+
+
+def await_all(queries) -> None:
+    """Wait until every query has stopped, raising the first failure."""
+    pending = list(queries)
+    while pending:
+        for q in list(pending):
+            if not q.isActive:
+                pending.remove(q)
+                if q.exception() is not None:
+                    raise q.exception()
+        if pending:
+            pending[0].awaitTermination(1)
+
+
 COUNTERS = {
     "high_value_orders": high_value_count,
     "items_per_customer": items_per_customer,
@@ -77,12 +108,20 @@ DEDUP_COLUMNS = ("orderId", "customerId", "orderDate", "totalAmount", "paymentMe
                  "batch_id", "partition", "offset")
 
 
-def dedup_orders(bronze: DataFrame) -> DataFrame:
-    """Each order id once; later copies (replayed batches, producer retries) are dropped."""
+def dedup_orders(bronze: DataFrame, within: str | None = None) -> DataFrame:
+    """Each order id once; later copies (replayed batches, producer retries) are dropped.
+
+    By default every seen id is kept in state, so a copy arriving at any time
+    is dropped.  ``within`` (for example ``"3 days"``) bounds the state with a
+    watermark on the record timestamp instead: copies later than that are no
+    longer recognised.
+    """
     rows = bronze.select(*orders.order_columns(bronze, "orderId", "customerId", "orderDate",
                                                "totalAmount", "paymentMethod"),
-                         "batch_id", "partition", "offset")
-    return rows.dropDuplicates(["orderId"])
+                         "batch_id", "partition", "offset", "timestamp")
+    if within is None:
+        return rows.dropDuplicates(["orderId"]).drop("timestamp")
+    return rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["orderId"]).drop("timestamp")
 
 
 def start_dedup(bronze: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

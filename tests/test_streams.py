@@ -138,3 +138,21 @@ def test_ingest_replay_is_idempotent(spark, sf001, tmp_path):
     assert first + rejects == t.order_records.count()
     per_batch = bronze.groupBy("batch_id").agg(F.count_distinct("parsedValue.message").alias("m"))
     assert per_batch.count() >= 1
+
+
+def test_counters_by_sql_equal_dataframe_counters(spark, sf001, tmp_path):
+    bronze = Tables(spark, sf001).bronze_orders
+    by_sql = jobs.counters_by_sql(bronze)
+    for name, build in jobs.COUNTERS.items():
+        assert sorted_rows(by_sql[name]) == sorted_rows(build(bronze)), name
+
+
+def test_dedup_within_watermark_keeps_one_row_per_order(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    stream = io.bronze_stream(spark, sf001)
+    q = (jobs.dedup_orders(stream, within="30 days").writeStream.format("parquet")
+         .option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+    io.run_to_end(q)
+    out = spark.read.parquet(f"{base}/out")
+    assert out.count() == out.select("orderId").distinct().count()
+    assert out.count() == Tables(spark, sf001).bronze_orders.select("parsedValue.orderId").distinct().count()
