@@ -87,8 +87,8 @@ def exact_sum(value: str | Column, weight: str | Column | None = None) -> Column
     """Sum of doubles that does not depend on row order.
 
     Each value (times an integer weight) is summed as a decimal and the total
-    cast back to double.  Groups holding NaN or an infinity fall back to the
-    plain double sum, which carries them through.
+    cast back to double.  Groups holding NaN, an infinity or a value beyond
+    the decimal range fall back to the plain double sum, which carries them.
     """
     v = col(value)
     exact = v.try_cast(SUM_TYPE)
@@ -97,10 +97,15 @@ def exact_sum(value: str | Column, weight: str | Column | None = None) -> Column
         w = col(weight)
         exact = exact * w.cast(T.DecimalType(10, 0))
         plain = v * w
-    finite = F.max((F.isnan(v) | (F.abs(v) == F.lit(float("inf")))).cast("int"))
+    finite = F.max(_not_exact(v).cast("int"))
     return F.when(finite == 1, F.sum(plain)).otherwise(F.sum(exact).cast("double"))
 
 
+def _not_exact(v: Column) -> Column:
+    """NaN, an infinity, or a value beyond the decimal range: summed as double."""
+    return F.isnan(v) | (F.abs(v) == F.lit(float("inf"))) | (v.isNotNull() & v.try_cast(SUM_TYPE).isNull())
+
+
 def hours_label(ts: str | Column) -> Column:
     return F.date_format(col(ts), "HH:mm:ss")
 
@@ -118,7 +123,7 @@ def exact_sum_parts(value: str | Column, weight: str | Column | None = None,
         w = col(weight)
         exact = exact * w.cast(T.DecimalType(10, 0))
         plain = v * w
-    bad = (F.isnan(v) | (F.abs(v) == F.lit(float("inf")))).cast("int")
+    bad = _not_exact(v).cast("int")
     return [F.sum(exact).alias(f"{prefix}_dec"), F.sum(plain).alias(f"{prefix}_dbl"),
             F.max(bad).alias(f"{prefix}_bad")]
 
