@@ -106,10 +106,6 @@ def _not_exact(v: Column) -> Column:
     return F.isnan(v) | (F.abs(v) == F.lit(float("inf"))) | (v.isNotNull() & v.try_cast(SUM_TYPE).isNull())
 
 
-def hours_label(ts: str | Column) -> Column:
-    return F.date_format(col(ts), "HH:mm:ss")
-
-
 def exact_sum_parts(value: str | Column, weight: str | Column | None = None,
                     prefix: str = "_s") -> list[Column]:
     """Partial aggregates of :func:`exact_sum`, for pre-aggregating before a shuffle.

@@ -20,13 +20,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write intermediate and result tables below it so that every executor
-    sees them and lineage can be cut safely.  Only when the setting is absent,
-    as in a local test session, a folder is made and registered.
+    sees them and lineage can be cut safely.  Only a local session without the
+    setting (a test run) gets a folder made and registered; on a cluster the
+    setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="orderlake-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -12,14 +12,51 @@ MAX_BROADCAST_PLACES = 2_000_000
 MAX_BROADCAST_CUSTOMERS = 2_000_000
 
 
+# Counts already taken: (plan, input files with size and time) -> (rows seen, limit used).
+_CHECKED: dict[tuple, tuple[int, int]] = {}
+_MAX_FINGERPRINT_FILES = 256
+
+
+def _fingerprint(df: DataFrame) -> tuple | None:
+    """Identity of a plan over unchanged input files, or None when unknown."""
+    files = df.inputFiles()
+    if not files or len(files) > _MAX_FINGERPRINT_FILES:
+        return None
+    spark = df.sparkSession
+    conf = spark._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return df.semanticHash(), tuple(stats)
+
+
+def checked_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df``, counted up to ``max_rows + 1`` (a larger result means "more").
+
+    A count is remembered for the same plan over the same unchanged files and
+    reused when it still answers the question: an exact count always does, a
+    count cut off at a lower limit only shows that ``df`` is above that limit.
+    """
+    key = _fingerprint(df)
+    if key is not None and key in _CHECKED:
+        seen, limit = _CHECKED[key]
+        if seen <= limit or limit >= max_rows:
+            return seen
+    n = df.limit(max_rows + 1).count()
+    if key is not None:
+        _CHECKED[key] = (n, max_rows)
+    return n
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  A larger side is left to
     the planner (shuffled join, with adaptive execution splitting skewed keys).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if checked_rows(df, max_rows) <= max_rows else df
 
 
 def product_key(number) -> F.Column:

@@ -28,8 +28,7 @@ def test_velocity_aggregates_map_side(spark, sf001):
 
 
 def test_refinement_joins_are_broadcast_for_bounded_dimensions(spark, sf001):
-    p = plan(refine.bronze_to_silver(spark, sf001).limit(1)) if False else plan(
-        refine.convert_currency(spark, sf001))
+    p = plan(refine.convert_currency(spark, sf001))
     assert "BroadcastHashJoin" in p
     p = plan(refine.enrich_products(spark, sf001))
     assert "BroadcastHashJoin" in p
@@ -40,3 +39,27 @@ def test_no_python_in_quality_plans(spark, sf001):
                quality.duplicate_orders(spark, sf001)):
         p = plan(df)
         assert "BatchEvalPython" not in p and "PythonUDF" not in optimized(df)
+
+
+def test_size_check_is_remembered_per_plan_and_files(spark, tmp_path):
+    from orderlake.sources import dimensions as dims
+
+    path = str(tmp_path / "dim")
+    spark.range(50).write.parquet(path)
+    df = spark.read.parquet(path)
+    assert dims.checked_rows(df, 10) == 11  # cut off: more than 10
+    assert dims.checked_rows(spark.read.parquet(path), 100) == 50  # limit grew: counted again
+    assert dims.checked_rows(spark.read.parquet(path), 5) == 50  # exact count answers any limit
+    spark.range(80).write.mode("append").parquet(path)
+    assert dims.checked_rows(spark.read.parquet(path), 100) == 101  # new files: counted again, now above
+
+
+def test_partitioned_writes_rebalance_on_the_date(spark, sf001):
+    from orderlake.operators import refine as refine_ops
+    from orderlake.sources import sinks
+    from orderlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    silver = refine_ops.silver_rows(t.bronze_orders, t.products, t.coin_rates)
+    p = plan(sinks.cluster_by_date(silver, "orderDate"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in p and "orderDate" in p
