@@ -268,6 +268,17 @@ def settled_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     return o.groupBy("order_date", "paymentMethod").agg(F.count(F.lit(1)).alias("n_orders"), rollups.revenue())
 
 
+def payment_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day, method and payment status: distinct orders and their USD total.
+
+    Shows failed and pending payments next to paid ones, each order once.
+    """
+    o = _first_orders_usd(Tables(spark, folder), "orderDate", "paymentStatus")
+    o = o.withColumn("order_date", F.to_date(order_time("orderDate"))).filter(F.col("order_date").isNotNull())
+    return o.groupBy("order_date", "paymentMethod", "paymentStatus").agg(
+        F.count(F.lit(1)).alias("n_orders"), rollups.revenue())
+
+
 def hourly_order_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and USD revenue by UTC day of week (1 = Monday) and hour of day."""
     o = _first_orders_usd(Tables(spark, folder), "orderDate")
@@ -338,6 +349,13 @@ FROM o WHERE paymentStatus = 'PAID' AND orderStatus IS DISTINCT FROM 'CANCELLED'
 GROUP BY 1, 2
 """
 
+PAYMENT_STATUS_DAILY_SQL = f"""
+WITH {_FIRST_USD}
+SELECT CAST(t AS DATE) AS order_date, paymentMethod, paymentStatus, count(*) AS n_orders,
+  {sql.exact_sum('totalAmountUSD')} AS revenue_usd
+FROM o WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 HOURLY_ORDER_PROFILE_SQL = f"""
 WITH {_FIRST_USD}
 SELECT CAST(isodow(t) AS INTEGER) AS day_of_week, CAST(hour(t) AS INTEGER) AS hour_of_day,
