@@ -31,6 +31,8 @@ def line_rows(bronze: DataFrame, *fields: str, grain: str = "line") -> DataFrame
     ``grain="order"``: ``w`` is 1 for a row with at least one item.
     Rows without items have no gold row and are dropped.
     """
+    if grain not in ("line", "order"):
+        raise ValueError("grain is 'line' (one row per item) or 'order' (one per order)")
     w = n_items(orders.order_field(bronze, "items"))
     weight = w if grain == "line" else F.when(w > 0, F.lit(1)).otherwise(F.lit(0))
     return bronze.select(*orders.order_columns(bronze, *fields), weight.alias("w")).filter(F.col("w") > 0)
@@ -50,9 +52,11 @@ def _segments(spark: SparkSession, folder: str, grain: str, vip: int, regular: i
     return rollups.customer_segments(rows, "w", vip, regular)
 
 
-def customer_segments(spark: SparkSession, folder: str, vip: int = 3500, regular: int = 900) -> DataFrame:
-    """Each customer labelled VIP / Regular / Normal by their number of gold rows."""
-    return _segments(spark, folder, "line", vip, regular)
+def customer_segments(spark: SparkSession, folder: str, vip: int = 3500, regular: int = 900,
+                      grain: str = "line") -> DataFrame:
+    """Each customer labelled VIP / Regular / Normal by their number of gold rows
+    (``grain="order"``: bronze rows with items)."""
+    return _segments(spark, folder, grain, vip, regular)
 
 
 def customer_segments_orders(spark: SparkSession, folder: str, vip: int = 3500,
@@ -104,10 +108,10 @@ FROM t
 # places
 
 
-def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, folder: str, grain: str = "line") -> DataFrame:
     """USD revenue per shipping city over gold rows ('Unknown' included)."""
     t = Tables(spark, folder)
-    rows = usd_rows(t, "shippingAddress")
+    rows = usd_rows(t, "shippingAddress", grain=grain)
     return rollups.revenue_by_place(rows, t.place_lookup, "city", "w")
 
 
@@ -128,10 +132,10 @@ def top_cities_orders(spark: SparkSession, folder: str, k: int = TOP_K) -> DataF
     return _top_cities(spark, folder, "order", k)
 
 
-def top_countries(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+def top_countries(spark: SparkSession, folder: str, k: int = TOP_K, grain: str = "line") -> DataFrame:
     """The k countries with the most gold rows; ties by country, null first."""
     t = Tables(spark, folder)
-    rows = line_rows(t.bronze_orders, "shippingAddress")
+    rows = line_rows(t.bronze_orders, "shippingAddress", grain=grain)
     per_country = rollups.count_by_place(rows, t.place_lookup, "country", "w")
     return rollups.top_k(per_country, k, [F.desc("count"), F.asc_nulls_first("country")])
 
@@ -193,9 +197,9 @@ def _payment_daily(spark: SparkSession, folder: str, grain: str) -> DataFrame:
     return rows.groupBy("paymentMethod", "my_date").agg(*aggs)
 
 
-def payment_daily(spark: SparkSession, folder: str) -> DataFrame:
+def payment_daily(spark: SparkSession, folder: str, grain: str = "line") -> DataFrame:
     """Gold USD revenue per payment method (exact text) per order day."""
-    return _payment_daily(spark, folder, "line")
+    return _payment_daily(spark, folder, grain).select("paymentMethod", "my_date", "revenue_usd")
 
 
 def payment_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
