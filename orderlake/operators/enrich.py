@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +65,6 @@ def resolve_with(addresses: DataFrame, resolver, address: str = "shippingAddress
     found) runs in Arrow batches on the executors, once per distinct address,
     for example against a geocoding service reachable from the cluster.
     """
-    import pandas as pd
-
     distinct = addresses.select(address).distinct()
 
     def run(batches):

@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(avro)
 MAX_SCHEMAS = 10_000
 TRANSPORT = ("topic", "partition", "offset", "timestamp", "timestampType")
 
+# Reasons a record cannot be decoded, in the order they are checked.
 REASONS = ("null_value", "short_frame", "bad_magic", "unknown_schema", "bad_body")
 
 
@@ -66,7 +67,6 @@ class Registry:
             raise ValueError(f"more than {MAX_SCHEMAS} writer schemas")
         self.schemas = {int(r.schema_id): r.schema_json for r in rows}
         self.versions = {int(r.schema_id): int(r.version) for r in rows}
-        self.table = table
 
     def latest_id(self) -> int:
         return max(self.versions, key=lambda i: (self.versions[i], i))
@@ -168,7 +168,7 @@ def conform(decoded: DataFrame, registry: Registry, target_id: int | None = None
     return decoded.select(*TRANSPORT, *cols)
 
 
-def _encode_batches(schema_text: str, sid: int, source_fields: list[str]):
+def _encode_batches(schema_text: str, sid: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = avro.make_encoder(schema_text)
         for batch in batches:
@@ -190,8 +190,7 @@ def encode(orders: DataFrame, registry: Registry, writer_id: int | None = None)
     """
     writer_id = registry.latest_id() if writer_id is None else writer_id
     text = registry.schemas[writer_id]
-    fields = [f.name for f in orders.schema["parsedValue"].dataType.fields]
     out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                         for f in orders.schema.fields if f.name != "parsedValue")
     out_ddl += ", value binary"
-    return spread(orders).mapInArrow(_encode_batches(text, writer_id, fields), out_ddl)
+    return spread(orders).mapInArrow(_encode_batches(text, writer_id), out_ddl)
