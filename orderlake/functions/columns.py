@@ -16,6 +16,7 @@ SUM_TYPE = T.DecimalType(38, 6)
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,7 @@ def frame_body(value: str | Column) -> Column:
 
 
 def magic_byte(value: str | Column) -> Column:
+    """Byte 0 of a framed value as an int; null when the value is empty or null."""
     v = col(value)
     return F.when(F.length(v) >= 1, F.conv(F.hex(F.substring(v, 1, 1)), 16, 10).cast("int"))
 

@@ -23,6 +23,7 @@ def order_field(df: DataFrame, name: str) -> F.Column:
 
 
 def order_columns(bronze: DataFrame, *names: str) -> list[F.Column]:
+    """Order fields of ``parsedValue`` as top-level columns named like the fields."""
     return [order_field(bronze, n).alias(n) for n in names]
 
 
@@ -82,6 +83,7 @@ def order_grain(bronze: DataFrame, *fields: str, transport: bool = False) -> Dat
 
 
 def with_item_count(df: DataFrame, items: str = "items", name: str = "n_items") -> DataFrame:
+    """Adds the number of item entries (0 for an empty or null list)."""
     return df.withColumn(name, n_items(items))
 
 

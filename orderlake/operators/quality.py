@@ -17,10 +17,12 @@ QUALITY_RULES = (
 
 
 def not_in_domain(c: Column, domain) -> Column:
+    """True when the text is null or not one of ``domain`` (exact match)."""
     return ~F.coalesce(c.isin(*domain), F.lit(False))
 
 
 def bad_amount(amount: Column) -> Column:
+    """A total that is zero, negative or NaN."""
     # Spark orders NaN above every number, so it is tested on its own.
     return (amount <= 0) | F.isnan(amount)
 
@@ -31,6 +33,7 @@ def bad_quantity_lines(items: Column) -> Column:
 
 
 def blank(c: Column) -> Column:
+    """Non-null text that is empty after trimming spaces."""
     return c.isNotNull() & (F.trim(c) == "")
 
 

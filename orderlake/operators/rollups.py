@@ -80,11 +80,13 @@ def revenue_by_place(rows: DataFrame, places: DataFrame, part: str, weight: str)
 
 
 def count_by_place(rows: DataFrame, places: DataFrame, part: str, weight: str) -> DataFrame:
+    """Sum of the integer ``weight`` per place part (rows per city or country)."""
     return by_address_then_place(
         rows, places, [F.sum(weight).alias("_n")], [F.sum("_n").cast("bigint").alias("count")], part)
 
 
 def revenue(value: str = "totalAmountUSD", weight: str | None = None, name: str = "revenue_usd") -> Column:
+    """Exact sum of ``value`` (times ``weight``) named ``name``."""
     return exact_sum(value, weight).alias(name)
 
 

@@ -41,6 +41,7 @@ def line_rows(bronze: DataFrame, *fields: str, grain: str = "line") -> DataFrame
 
 
 def usd_rows(t: Tables, *fields: str, grain: str = "line") -> DataFrame:
+    """Bronze rows with a gold-row weight and their total converted to USD."""
     rows = line_rows(t.bronze_orders, *dict.fromkeys(fields + ("paymentMethod", "totalAmount")), grain=grain)
     return enrich.with_usd(rows, t.coin_rates, keep_currency=False)
 

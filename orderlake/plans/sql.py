@@ -17,10 +17,12 @@ def order_time(text: str) -> str:
 
 
 def usd_rate(rate: str) -> str:
+    """DuckDB: the matched rate, or 1.0 when missing or NaN."""
     return f"(CASE WHEN {rate} IS NULL OR isnan({rate}) THEN 1.0 ELSE {rate} END)"
 
 
 def exact_sum(expr: str) -> str:
+    """DuckDB: order-independent sum of doubles through DECIMAL(38,6)."""
     return f"CAST(sum(CAST({expr} AS DECIMAL(38,6))) AS DOUBLE)"
 
 

@@ -83,6 +83,7 @@ def places(df: DataFrame) -> DataFrame:
 
 
 def customers(df: DataFrame) -> DataFrame:
+    """Customer dimension: id, name, contact details and home address."""
     return df.select("customer_id", "name", "email", "phone", "address")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,6 +24,7 @@ def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` read with ``schema``, or an empty frame when there is none yet."""
     if exists(spark, path):
         try:
             return read_merged(spark, path, schema)
@@ -65,4 +67,5 @@ def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
 
 
 def append(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)

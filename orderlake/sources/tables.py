@@ -17,10 +17,12 @@ TABLE_NAMES = ("order_records", "bronze_orders", "schema_registry", "products",
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``folder`` (the session works in UTC)."""
     use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
