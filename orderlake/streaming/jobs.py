@@ -9,6 +9,8 @@ see :func:`orderlake.streaming.io.use_rocksdb_state`).
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,17 +110,40 @@ DEDUP_COLUMNS = ("orderId", "customerId", "orderDate", "totalAmount", "paymentMe
                  "batch_id", "partition", "offset")
 
 
-def dedup_orders(bronze: DataFrame, within: str | None = None) -> DataFrame:
+def _first_per_key(key: str):
+    """Arrow-batch function keeping the first row of each ``key`` value in a batch."""
+
+    def run(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if table.num_rows < 2:
+                yield batch
+                continue
+            indexed = table.append_column("_row", pa.array(range(table.num_rows), pa.int64()))
+            firsts = indexed.group_by([key], use_threads=False).aggregate([("_row", "min")])
+            keep = pc.sort_indices(firsts.column("_row_min"))
+            rows = pc.take(firsts.column("_row_min"), keep)
+            for out in table.take(rows).to_batches():
+                yield out
+
+    return run
+
+
+def dedup_orders(bronze: DataFrame, within: str | None = None, local_first: bool = False) -> DataFrame:
     """Each order id once; later copies (replayed batches, producer retries) are dropped.
 
     By default every seen id is kept in state, so a copy arriving at any time
     is dropped.  ``within`` (for example ``"3 days"``) bounds the state with a
     watermark on the record timestamp instead: copies later than that are no
-    longer recognised.
+    longer recognised.  ``local_first`` drops repeats inside each input batch
+    before the shuffle into the state store, so an order repeated very many
+    times reaches its state task only once per input batch.
     """
     rows = bronze.select(*orders.order_columns(bronze, "orderId", "customerId", "orderDate",
                                                "totalAmount", "paymentMethod"),
                          "batch_id", "partition", "offset", "timestamp")
+    if local_first:
+        rows = rows.mapInArrow(_first_per_key("orderId"), rows.schema)
     if within is None:
         return rows.dropDuplicates(["orderId"]).drop("timestamp")
     return rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["orderId"]).drop("timestamp")

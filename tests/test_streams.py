@@ -156,3 +156,18 @@ def test_dedup_within_watermark_keeps_one_row_per_order(spark, sf001, tmp_path):
     out = spark.read.parquet(f"{base}/out")
     assert out.count() == out.select("orderId").distinct().count()
     assert out.count() == Tables(spark, sf001).bronze_orders.select("parsedValue.orderId").distinct().count()
+
+
+def test_local_first_dedup_matches(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    stream = io.bronze_stream(spark, sf001)
+    q = (jobs.dedup_orders(stream, local_first=True).writeStream.format("parquet")
+         .option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+    io.run_to_end(q)
+    out = spark.read.parquet(f"{base}/out")
+    n = Tables(spark, sf001).bronze_orders.select("parsedValue.orderId").distinct().count()
+    assert out.count() == out.select("orderId").distinct().count() == n
+    # the batch form keeps the first row of each key within an Arrow batch
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", 4), ("b", 5)], "orderId string, v int")
+    kept = rows.coalesce(1).mapInArrow(jobs._first_per_key("orderId"), rows.schema)
+    assert sorted(tuple(r) for r in kept.collect()) == [("a", 1), ("b", 2), ("c", 4)]
