@@ -451,7 +451,7 @@ def analytics_report(spark: SparkSession, folder: str, target: str | None = None
         name, df = item
         path = f"{target}/{name}"
         sinks.overwrite(df, path)
-        return name, spark.read.parquet(path).count(), path
+        return name, sinks.read(spark, path).count(), path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         rows = list(pool.map(publish, sections.items()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import normalized_address, order_time
 from orderlake.operators import enrich, fraud, graph, orders
 from orderlake.plans import sql
+from orderlake.sources import sinks
 from orderlake.session import run_dir
 from orderlake.sources.tables import Tables
 
@@ -20,7 +21,7 @@ def fraud_velocity(spark: SparkSession, folder: str, alerts_path: str | None = N
     path = alerts_path or f"{run_dir(spark, 'alerts')}/fraud_velocity"
     alerts = fraud.velocity_alerts(Tables(spark, folder).bronze_orders, "line")
     fraud.publish_alerts(alerts, path)
-    return spark.read.schema(alerts.schema).parquet(path)
+    return sinks.read(spark, path, alerts.schema)
 
 
 def fraud_velocity_orders(spark: SparkSession, folder: str) -> DataFrame:

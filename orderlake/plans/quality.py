@@ -68,7 +68,7 @@ def dedup_orders(spark: SparkSession, folder: str, target: str | None = None) ->
     out = deduplicated(Tables(spark, folder).bronze_orders)
     path = target or f"{run_dir(spark, 'dedup')}/orders"
     sinks.overwrite(out, path)
-    return spark.read.schema(out.schema).parquet(path)
+    return sinks.read(spark, path, out.schema)
 
 
 def quality_report(spark: SparkSession, folder: str, target: str | None = None,
@@ -78,7 +78,7 @@ def quality_report(spark: SparkSession, folder: str, target: str | None = None,
     report = quality.quality_counts(t.bronze_orders, t.customers, t.products)
     path = target or f"{run_dir(spark, 'quality')}/quality_report"
     sinks.overwrite(report.coalesce(1), path)
-    written = spark.read.schema(report.schema).parquet(path)
+    written = sinks.read(spark, path, report.schema)
     failed = [r.rule for r in written.filter("failed").select("rule").collect()]
     if failed:
         message = f"data-quality rules failed: {', '.join(sorted(failed))}"
@@ -109,7 +109,7 @@ def validate_orders(spark: SparkSession, folder: str, target: str | None = None)
     path = target or f"{run_dir(spark, 'validate')}/checked_orders"
     rows = quality.validation(t.bronze_orders, t.products)
     sinks.overwrite(rows, path, partition_by=("valid",))
-    written = spark.read.schema(rows.schema).parquet(path)
+    written = sinks.read(spark, path, rows.schema)
     return written.select(*[F.col("parsedValue.orderId").alias(c) if c == "orderId" else c
                             for c in VERDICT_COLUMNS])
 

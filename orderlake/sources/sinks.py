@@ -1,4 +1,10 @@
-"""Table writes: date-partitioned appends, overwrites, schema-merging reads."""
+"""Table writes and reads of the tables the jobs produce.
+
+The format of produced tables is ``orderlake.table.format`` in the session
+configuration: ``parquet`` (the default, no connector needed) or ``delta``
+when the Delta Lake connector is deployed.  Appends merge added columns
+(Parquet: readers merge file schemas; Delta: ``mergeSchema`` on write).
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+FORMAT_KEY = "orderlake.table.format"
+
+
+def table_format(spark: SparkSession) -> str:
+    return spark.conf.get(FORMAT_KEY, "parquet")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
@@ -15,24 +27,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet table whose files may carry different (added) columns."""
-    reader = spark.read.option("mergeSchema", "true")
+def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a produced table; with ``schema``, columns come typed and ordered by it."""
+    fmt = table_format(spark)
+    if fmt == "parquet":
+        reader = spark.read.option("mergeSchema", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+    df = spark.read.format(fmt).load(path)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df
+
+
+def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table whose files may carry different (added) columns."""
+    return read(spark, path, schema)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path`` read with ``schema``, or an empty frame when there is none yet."""
     if exists(spark, path):
         try:
-            return read_merged(spark, path, schema)
+            return read(spark, path, schema)
         except AnalysisException:
             pass
     return spark.createDataFrame([], schema)
 
 
+def writer(df: DataFrame, mode: str):
+    """A batch writer in the configured format."""
+    fmt = table_format(df.sparkSession)
+    w = df.write.format(fmt).mode(mode)
+    if fmt == "delta" and mode == "append":
+        w = w.option("mergeSchema", "true")
+    return w
+
+
+def stream_format(df: DataFrame) -> str:
+    return table_format(df.sparkSession)
+
+
 def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
     """Hash rows on the date before a date-partitioned write (``REBALANCE``).
 
@@ -46,26 +82,33 @@ def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
 
 def append_partitioned(df: DataFrame, path: str, date_col: str = "orderDate",
                        observation=None) -> None:
-    """Append ``df`` to a Parquet table partitioned by ``date_col``.
+    """Append ``df`` to a table partitioned by ``date_col``.
 
-    New columns are allowed; readers merge the file schemas.  Rows with a
-    null date land in the default (null) partition.  An ``Observation``
-    given here counts the written rows.
+    New columns are allowed.  Rows with a null date land in the default
+    (null) partition.  An ``Observation`` given here counts the written rows.
     """
     clustered = cluster_by_date(df, date_col)
     if observation is not None:
         clustered = clustered.observe(observation, F.count(F.lit(1)).alias("rows"))
-    clustered.write.mode("append").partitionBy(date_col).parquet(path)
+    writer(clustered, "append").partitionBy(date_col).save(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite")
+    w = writer(df, "overwrite")
+    if table_format(df.sparkSession) == "delta":
+        w = w.option("overwriteSchema", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.save(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace only the partitions that ``df`` has rows for (idempotent per partition)."""
+    (writer(df, "overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).save(path))
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
+    """Append ``df`` to the table at ``path``."""
+    writer(df, "append").save(path)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.columns import exact_sum, n_items, order_time
 from orderlake.operators import enrich, fraud, orders, refine, wire
+from orderlake.sources import sinks
 from orderlake.streaming import io
 
 HIGH_VALUE_AMOUNT = 4000
@@ -152,8 +153,9 @@ def dedup_orders(bronze: DataFrame, within: str | None = None, local_first: bool
 def start_dedup(bronze: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append-only output through the file sink, whose commit log makes each
     micro-batch visible exactly once; seen order ids live in the checkpoint."""
-    return (_writer(dedup_orders(bronze), "dedup_orders", checkpoint, trigger, "append")
-            .format("parquet").option("path", result).start())
+    rows = dedup_orders(bronze)
+    return (_writer(rows, "dedup_orders", checkpoint, trigger, "append")
+            .format(sinks.stream_format(rows)).option("path", result).start())
 
 
 def orders_per_customer(bronze: DataFrame, rates: DataFrame) -> DataFrame:
@@ -230,7 +232,7 @@ def start_bronze_to_silver(bronze: DataFrame, products: DataFrame, rates: DataFr
     micro-batch once, partitioned by ``orderDate``."""
     silver = refine.silver_rows(bronze, products, rates).select(*STREAM_SILVER_COLUMNS)
     return (_writer(silver, "bronze_to_silver", checkpoint, trigger, "append")
-            .format("parquet").partitionBy("orderDate").option("path", result).start())
+            .format(sinks.stream_format(silver)).partitionBy("orderDate").option("path", result).start())
 
 
 def batch_id_for(ingest_id: str, epoch_id: int, sid) -> F.Column:
@@ -261,16 +263,14 @@ def start_ingest(records: DataFrame, registry: wire.Registry, bronze_path: str,
                 if first:
                     raise ValueError(f"undecodable record {tuple(first[0])}")
             else:
-                (bad.select("topic", "partition", "offset", "reason", "value_length",
-                            F.lit(epoch_id).cast("bigint").alias("_epoch"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("_epoch").parquet(rejects_path))
+                sinks.overwrite_partitions(
+                    bad.select("topic", "partition", "offset", "reason", "value_length",
+                               F.lit(epoch_id).cast("bigint").alias("_epoch")), rejects_path, ("_epoch",))
             good = decoded.filter(F.col("reason").isNull())
             out = good.select(batch_id_for(ingest_id, epoch_id, F.col("schema_id")).alias("batch_id"),
                               "topic", "partition", "offset", "timestamp", "timestampType",
                               F.col("key").cast("string").alias("key"), "parsedValue")
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(bronze_path))
+            sinks.overwrite_partitions(out, bronze_path, ("batch_id",))
         finally:
             decoded.unpersist()
 
