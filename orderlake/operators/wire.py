@@ -146,8 +146,9 @@ def decode(records: DataFrame, registry: Registry, keep: tuple[str, ...] = ("key
         reason.alias("reason"), F.col("decode_error").alias("detail"), "parsedValue")
 
 
-def conform(decoded: DataFrame, registry: Registry, target_id: int | None = None) -> DataFrame:
-    """Present decoded orders under the target writer schema.
+def conform(decoded: DataFrame, registry: Registry, target_id: int | None = None,
+            keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Present decoded orders under the target writer schema, after the ``keep`` columns.
 
     Target fields a record's writer lacked take the target default; fields
     the target lacks are dropped; values are cast to the target's types.
@@ -165,7 +166,7 @@ def conform(decoded: DataFrame, registry: Registry, target_id: int | None = None
         if lacking and "default" in f:
             value = F.when(F.col("schema_id").isin(*lacking), F.lit(f["default"])).otherwise(value)
         cols.append(value.cast(spark_type).alias(name))
-    return decoded.select(*TRANSPORT, *cols)
+    return decoded.select(*keep, *cols)
 
 
 def _encode_batches(schema_text: str, sid: int):
