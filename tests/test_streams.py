@@ -171,3 +171,18 @@ def test_local_first_dedup_matches(spark, sf001, tmp_path):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", 4), ("b", 5)], "orderId string, v int")
     kept = rows.coalesce(1).mapInArrow(jobs._first_per_key("orderId"), rows.schema)
     assert sorted(tuple(r) for r in kept.collect()) == [("a", 1), ("b", 2), ("c", 4)]
+
+
+def test_ingest_then_counters_chain(spark, sf001, tmp_path):
+    lake = str(tmp_path)
+    registry = wire.Registry(Tables(spark, sf001).schema_registry)
+    q = jobs.start_ingest(io.records_stream(spark, sf001), registry, f"{lake}/bronze_orders.parquet",
+                          f"{lake}/ck/ingest", ingest_id="chain", rejects_path=f"{lake}/rejects", trigger=ONCE)
+    io.run_to_end(q)
+    started = jobs.start_live_counters(io.bronze_stream(spark, lake), f"{lake}/counters", ONCE)
+    jobs.await_all(started.values())
+    bronze = spark.read.parquet(f"{lake}/bronze_orders.parquet")
+    high = spark.read.parquet(f"{lake}/counters/high_value_orders").first()[0]
+    assert high == bronze.filter("parsedValue.totalAmount > 4000").count()
+    items = spark.read.parquet(f"{lake}/counters/items_per_customer")
+    assert sorted_rows(items) == sorted_rows(jobs.items_per_customer(bronze))
