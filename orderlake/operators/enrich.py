@@ -18,7 +18,7 @@ def with_products(df: DataFrame, products: DataFrame, key: str = "productId",
     check passes.
     """
     p = dims.bounded_broadcast(products.select(*dict.fromkeys(("item_id",) + columns)),
-                               dims.MAX_BROADCAST_PRODUCTS)
+                               dims.MAX_BROADCAST_PRODUCTS, unique_key="item_id")
     return df.join(p, df[key] == p["item_id"], "left")
 
 
@@ -30,7 +30,7 @@ def with_usd(df: DataFrame, rates: DataFrame, method: str = "paymentMethod",
     unmatched, null or NaN) and ``totalAmountUSD = amount * usd_rate``.
     """
     r = rates.select(F.col("crypto_currency"), F.col("usd_rate").alias("_rate"))
-    r = dims.bounded_broadcast(r, dims.MAX_BROADCAST_RATES)
+    r = dims.bounded_broadcast(r, dims.MAX_BROADCAST_RATES, unique_key="crypto_currency")
     out = df.join(r, df[method] == r["crypto_currency"], "left")
     out = out.withColumn("usd_rate", usd_rate("_rate")).drop("_rate")
     out = out.withColumn("totalAmountUSD", F.col(amount) * F.col("usd_rate"))
@@ -95,5 +95,5 @@ def with_customers(df: DataFrame, customers: DataFrame, key: str = "customerId")
         F.col("customer_id").alias("_cid"), "name", "email", "phone",
         F.col("address").alias("home_address"),
     )
-    c = dims.bounded_broadcast(c, dims.MAX_BROADCAST_CUSTOMERS)
+    c = dims.bounded_broadcast(c, dims.MAX_BROADCAST_CUSTOMERS, unique_key="_cid")
     return df.join(c, df[key] == c["_cid"], "left").drop("_cid")

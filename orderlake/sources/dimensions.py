@@ -32,31 +32,41 @@ def _fingerprint(df: DataFrame) -> tuple | None:
     return df.semanticHash(), tuple(stats)
 
 
-def checked_rows(df: DataFrame, max_rows: int) -> int:
+def checked_rows(df: DataFrame, max_rows: int, unique_key: str | None = None) -> int:
     """Rows of ``df``, counted up to ``max_rows + 1`` (a larger result means "more").
 
-    A count is remembered for the same plan over the same unchanged files and
-    reused when it still answers the question: an exact count always does, a
-    count cut off at a lower limit only shows that ``df`` is above that limit.
+    With ``unique_key``, the same pass also counts distinct keys and raises
+    when a key repeats, since a join on it would multiply rows.  A count is
+    remembered for the same plan over the same unchanged files and reused
+    when it still answers the question: an exact count always does, a count
+    cut off at a lower limit only shows that ``df`` is above that limit.
     """
     key = _fingerprint(df)
-    if key is not None and key in _CHECKED:
-        seen, limit = _CHECKED[key]
-        if seen <= limit or limit >= max_rows:
-            return seen
-    n = df.limit(max_rows + 1).count()
+    if key is not None:
+        key = key + (unique_key,)
+        if key in _CHECKED:
+            seen, limit = _CHECKED[key]
+            if seen <= limit or limit >= max_rows:
+                return seen
+    head = df.limit(max_rows + 1)
+    if unique_key is None:
+        n = head.count()
+    else:
+        n, keyed, distinct = head.agg(F.count(F.lit(1)), F.count(unique_key), F.count_distinct(unique_key)).first()
+        if n <= max_rows and keyed != distinct:
+            raise ValueError(f"dimension key {unique_key} repeats ({keyed} keys, {distinct} distinct)")
     if key is not None:
         _CHECKED[key] = (n, max_rows)
     return n
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, unique_key: str | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  A larger side is left to
     the planner (shuffled join, with adaptive execution splitting skewed keys).
     """
-    return F.broadcast(df) if checked_rows(df, max_rows) <= max_rows else df
+    return F.broadcast(df) if checked_rows(df, max_rows, unique_key) <= max_rows else df
 
 
 def product_key(number) -> F.Column:

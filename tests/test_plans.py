@@ -63,3 +63,15 @@ def test_partitioned_writes_rebalance_on_the_date(spark, sf001):
     silver = refine_ops.silver_rows(t.bronze_orders, t.products, t.coin_rates)
     p = plan(sinks.cluster_by_date(silver, "orderDate"))
     assert "REBALANCE_PARTITIONS_BY_COL" in p and "orderDate" in p
+
+
+def test_repeated_dimension_key_is_refused(spark):
+    import pytest
+
+    from orderlake.operators import enrich
+
+    # made-up rates with one coin listed twice
+    rates = spark.createDataFrame([("BITCOIN", 1.0), ("BITCOIN", 2.0)], "crypto_currency string, usd_rate double")
+    orders = spark.createDataFrame([("BITCOIN", 3.0)], "paymentMethod string, totalAmount double")
+    with pytest.raises(ValueError, match="repeats"):
+        enrich.with_usd(orders, rates)
