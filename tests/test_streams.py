@@ -38,6 +38,12 @@ def add_files(folder, parts):
         p.coalesce(1).write.mode("append").parquet(os.path.join(folder, "bronze_orders.parquet"))
 
 
+def ensure_all_files(folder, parts):
+    present = len(glob.glob(os.path.join(folder, "bronze_orders.parquet", "*.parquet")))
+    if present < len(parts):
+        add_files(folder, parts[present:])
+
+
 def drop_last_commit(checkpoint):
     commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
     os.remove(commits[-1])
@@ -75,10 +81,7 @@ def test_counters_resume_and_replay(spark, split, sf001, tmp_path):
 
 def test_velocity_and_refinement_streams(spark, split, sf001, tmp_path):
     folder, parts = split
-    if not glob.glob(os.path.join(folder, "bronze_orders.parquet", "*.parquet")):
-        add_files(folder, parts)
-    elif len(glob.glob(os.path.join(folder, "bronze_orders.parquet", "*.parquet"))) < 4:
-        add_files(folder, parts[2:])
+    ensure_all_files(folder, parts)
     base = str(tmp_path)
     t = Tables(spark, folder)
     q = jobs.start_fraud_velocity(io.bronze_stream(spark, folder, 1), f"{base}/alerts", f"{base}/ck_alerts", ONCE)
@@ -102,6 +105,7 @@ def test_velocity_and_refinement_streams(spark, split, sf001, tmp_path):
 
 def test_per_key_streams_equal_batch(spark, split, sf001, tmp_path):
     folder, parts = split
+    ensure_all_files(folder, parts)
     base = str(tmp_path)
     t = Tables(spark, sf001)
     agg = jobs.orders_per_customer(io.bronze_stream(spark, folder, 1), t.coin_rates)
@@ -186,3 +190,14 @@ def test_ingest_then_counters_chain(spark, sf001, tmp_path):
     assert high == bronze.filter("parsedValue.totalAmount > 4000").count()
     items = spark.read.parquet(f"{lake}/counters/items_per_customer")
     assert sorted_rows(items) == sorted_rows(jobs.items_per_customer(bronze))
+
+
+def test_update_log_compaction(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    t = Tables(spark, sf001)
+    agg = jobs.hourly_revenue(io.bronze_stream(spark, sf001), t.coin_rates)
+    io.run_to_end(jobs.start_updates(agg, "hourly_test", f"{base}/log", f"{base}/ck", ONCE))
+    compacted = io.compact_update_log(spark, f"{base}/log", ["window_start"], f"{base}/current")
+    assert sorted_rows(compacted.select(*agg.columns)) == sorted_rows(
+        io.latest_rows(spark, f"{base}/log", ["window_start"]).select(*agg.columns))
+    assert compacted.count() == compacted.select("window_start").distinct().count()
