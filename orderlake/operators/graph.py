@@ -8,7 +8,9 @@ round's edges are checkpointed into the shared folder, so lineage stays
 short and a lost executor recomputes one round at most.
 
 No group is ever collected: a node with very many neighbours only produces
-one (neighbour, min label) row per neighbour in each step.
+one (neighbour, min label) row per neighbour in each step.  The labels are
+written before the edges are joined to them, which lets adaptive execution
+split the edges of such a node over many tasks.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ MAX_ROUNDS = 64
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m")).checkpoint()
     out = both.join(low, "src").filter(F.col("dst") > F.col("src"))
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    low = oriented.groupBy("src").agg(F.min("dst").alias("m"))
+    low = oriented.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     j = oriented.join(low, "src")
     to_min = j.select(F.col("dst").alias("src"), F.col("m").alias("dst")).filter(F.col("src") != F.col("dst"))
     self_min = low.select("src", F.col("m").alias("dst"))
