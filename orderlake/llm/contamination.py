@@ -49,8 +49,8 @@ def _grams(points: np.ndarray) -> np.ndarray:
     return runs * np.uint64(0xD6E8FEB86659FD93)
 
 
-def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
-    """Fewest edits that make ``item`` of a stretch of ``text``, with its start and stop.
+def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
+    """Fewest edits that make ``item`` of a stretch of ``text``, with its start and stop; None if over ``budget``.
 
     Only diagonals (text position less item position) from ``low`` to ``high`` count.
     Each cell holds edits and start as one number, so a minimum keeps both.
@@ -66,9 +66,11 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
         changed = cells + (padded[i:i + len(diagonals)] != point) * _EDIT
         changed[:-1] = np.minimum(changed[:-1], cells[1:] + _EDIT)
         cells = np.minimum.accumulate(changed - ramp) + ramp
+        if i % 8 == 7 and cells.min() >= (budget + 1) * _EDIT:  # edits never become fewer
+            return None
     best = int(cells.argmin())
     edits, start = divmod(int(cells[best]), _EDIT)
-    return edits, start, min(max(low + best + len(item), start), len(text))
+    return None if edits > budget else (edits, start, min(max(low + best + len(item), start), len(text)))
 
 
 class PassageIndex:
@@ -128,8 +130,9 @@ class PassageIndex:
             part = points[start:start + window + 2 * self.longest]
             for i, low, high in self._bands(part):
                 budget = int(self.budgets[i])
-                edits, a, b = align(self.items[i], part, low - budget, high + budget)
-                if edits <= budget:
+                aligned = align(self.items[i], part, low - budget, high + budget, budget)
+                if aligned:
+                    edits, a, b = aligned
                     found = (edits, start + a, start + b)
                     best[i] = min(best.get(i, found), found)
         out = [{"item_id": self.ids[i], "start": a, "stop": b, "edits": e} for i, (e, a, b) in sorted(best.items())]
