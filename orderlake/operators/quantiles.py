@@ -3,7 +3,8 @@
 The value at a given rank is found by narrowing a band: an approximate
 quantile sketch proposes bounds around the rank, one counting pass checks
 that the band really holds it, and the search continues inside the band.
-Each round keeps about ``4 / accuracy`` of the rows, so two rounds reduce
+A bound that itself stands at the rank is the answer, however often it
+repeats.  Each round keeps about ``4 / accuracy`` of the rows, so two rounds reduce
 billions of values to a few thousand, which are then ordered with a bounded
 top-k.  The result is exact; only the cost depends on the sketch.
 """
@@ -32,12 +33,19 @@ def value_at_rank(df: DataFrame, col: str, rank: int, n: int | None = None,
         q = (rank - offset + 0.5) / m
         lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
         lo, hi = band.agg(F.percentile_approx(col, [lo_q, hi_q], accuracy)).first()[0]
-        below, inside = band.agg(
-            F.count_if(F.col(col) < lo), F.count_if((F.col(col) >= lo) & (F.col(col) <= hi))).first()
-        if below <= rank - offset < below + inside and inside < m:
-            band = band.filter((F.col(col) >= lo) & (F.col(col) <= hi))
-            offset += below
-            m = inside
+        value = F.col(col)
+        below, at_lo, between, at_hi = band.agg(
+            F.count_if(value < lo), F.count_if(value == lo), F.count_if((value > lo) & (value < hi)),
+            F.count_if(value == hi)).first()
+        place = rank - offset - below
+        if 0 <= place < at_lo:
+            return lo
+        if at_lo + between <= place < at_lo + between + at_hi:
+            return hi
+        if at_lo <= place < at_lo + between:
+            band = band.filter((value > lo) & (value < hi))
+            offset += below + at_lo
+            m = between
         elif eps >= 1.0:
             break
         else:

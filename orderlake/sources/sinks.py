@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 FORMAT_KEY = "orderlake.table.format"
 
@@ -31,10 +30,9 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a produced table; with ``schema``, columns come typed and ordered by it."""
     fmt = table_format(spark)
     if fmt == "parquet":
-        reader = spark.read.option("mergeSchema", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        if schema is not None:  # no file needs to be opened to plan the read
+            return spark.read.schema(schema).parquet(path)
+        return spark.read.option("mergeSchema", "true").parquet(path)
     df = spark.read.format(fmt).load(path)
     if schema is not None:
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -48,12 +46,7 @@ def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path`` read with ``schema``, or an empty frame when there is none yet."""
-    if exists(spark, path):
-        try:
-            return read(spark, path, schema)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+    return read(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def writer(df: DataFrame, mode: str):
@@ -80,19 +73,6 @@ def cluster_by_date(df: DataFrame, date_col: str) -> DataFrame:
     return df.hint("rebalance", date_col)
 
 
-def append_partitioned(df: DataFrame, path: str, date_col: str = "orderDate",
-                       observation=None) -> None:
-    """Append ``df`` to a table partitioned by ``date_col``.
-
-    New columns are allowed.  Rows with a null date land in the default
-    (null) partition.  An ``Observation`` given here counts the written rows.
-    """
-    clustered = cluster_by_date(df, date_col)
-    if observation is not None:
-        clustered = clustered.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer(clustered, "append").partitionBy(date_col).save(path)
-
-
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     w = writer(df, "overwrite")

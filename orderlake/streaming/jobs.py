@@ -51,24 +51,6 @@ def null_customers(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("emptyCustomerIdCount"))
 
 
-COUNTER_SQL = {
-    "high_value_orders": "SELECT COUNT(*) AS highValueOrderCount FROM {view} WHERE totalAmount > {threshold}",
-    "items_per_customer": ("SELECT customerId, COUNT(*) AS itemCount FROM "
-                           "(SELECT customerId, EXPLODE(items) AS item FROM {view}) GROUP BY customerId"),
-    "empty_customer_ids": "SELECT COUNT(*) AS emptyCustomerIdCount FROM {view} WHERE customerId IS NULL",
-}
-
-
-def counters_by_sql(bronze: DataFrame, view: str = "order_counter_input",
-                    threshold: float = HIGH_VALUE_AMOUNT) -> dict[str, DataFrame]:
-    """The three counters written as SQL over a temp view of the (streaming) projection."""
-    bronze.select("batch_id", F.col("parsedValue.totalAmount").alias("totalAmount"),
-                  F.col("parsedValue.customerId").alias("customerId"),
-                  F.col("parsedValue.items").alias("items")).createOrReplaceTempView(view)
-    spark = bronze.sparkSession
-    return {name: spark.sql(text.format(view=view, threshold=threshold)) for name, text in COUNTER_SQL.items()}
-
-
 def await_all(queries) -> None:
     """Wait until every query has stopped, raising the first failure."""
     pending = list(queries)

@@ -128,3 +128,12 @@ def test_rings_match_union_find(spark, data_dir, name):
             for ms in members.values() if len(ms) >= 2 for n in ms}
     got = {r.customer_id: (r.ring_id, r.ring_size) for r in fraud.shared_address_rings(spark, folder).collect()}
     assert got == want
+
+
+def test_quantile_among_repeated_values(spark):
+    from orderlake.operators.quantiles import value_at_rank
+
+    values = [1.0] * 5 + [2.0] * 1000 + [3.0] * 7
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for rank in (0, 4, 5, 500, 1004, 1005, 1011):
+        assert value_at_rank(df, "v", rank, local_rows=50) == values[rank]

@@ -144,13 +144,6 @@ def test_ingest_replay_is_idempotent(spark, sf001, tmp_path):
     assert per_batch.count() >= 1
 
 
-def test_counters_by_sql_equal_dataframe_counters(spark, sf001, tmp_path):
-    bronze = Tables(spark, sf001).bronze_orders
-    by_sql = jobs.counters_by_sql(bronze)
-    for name, build in jobs.COUNTERS.items():
-        assert sorted_rows(by_sql[name]) == sorted_rows(build(bronze)), name
-
-
 def test_dedup_within_watermark_keeps_one_row_per_order(spark, sf001, tmp_path):
     base = str(tmp_path)
     stream = io.bronze_stream(spark, sf001)
