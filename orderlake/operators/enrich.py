@@ -17,8 +17,7 @@ def with_products(df: DataFrame, products: DataFrame, key: str = "productId",
     Both key columns are kept.  The product side is broadcast when its size
     check passes.
     """
-    p = dims.bounded_broadcast(products.select(*dict.fromkeys(("item_id",) + columns)),
-                               dims.MAX_BROADCAST_PRODUCTS, unique_key="item_id")
+    p = dims.unique(products.select(*dict.fromkeys(("item_id",) + columns)), "item_id")
     return df.join(p, df[key] == p["item_id"], "left")
 
 
@@ -30,7 +29,7 @@ def with_usd(df: DataFrame, rates: DataFrame, method: str = "paymentMethod",
     unmatched, null or NaN) and ``totalAmountUSD = amount * usd_rate``.
     """
     r = rates.select(F.col("crypto_currency"), F.col("usd_rate").alias("_rate"))
-    r = dims.bounded_broadcast(r, dims.MAX_BROADCAST_RATES, unique_key="crypto_currency")
+    r = dims.unique(r, "crypto_currency")
     out = df.join(r, df[method] == r["crypto_currency"], "left")
     out = out.withColumn("usd_rate", usd_rate("_rate")).drop("_rate")
     out = out.withColumn("totalAmountUSD", F.col(amount) * F.col("usd_rate"))
@@ -81,12 +80,11 @@ def resolve_with(addresses: DataFrame, resolver, address: str = "shippingAddress
 def with_location(df: DataFrame, resolved: DataFrame, address: str = "shippingAddress") -> DataFrame:
     """Attach a resolved address table back to the rows by address.
 
-    The resolved table grows with the number of distinct addresses, so it is
-    broadcast only under its size bound; otherwise the join shuffles and
-    adaptive execution splits a hot address.
+    The resolved table grows with the number of distinct addresses; where it is
+    too large to broadcast, the join shuffles and adaptive execution splits a
+    hot address.
     """
-    r = dims.bounded_broadcast(resolved, dims.MAX_BROADCAST_PLACES)
-    return df.join(r, address, "left")
+    return df.join(resolved, address, "left")
 
 
 def with_customers(df: DataFrame, customers: DataFrame, key: str = "customerId") -> DataFrame:
@@ -95,5 +93,5 @@ def with_customers(df: DataFrame, customers: DataFrame, key: str = "customerId")
         F.col("customer_id").alias("_cid"), "name", "email", "phone",
         F.col("address").alias("home_address"),
     )
-    c = dims.bounded_broadcast(c, dims.MAX_BROADCAST_CUSTOMERS, unique_key="_cid")
+    c = dims.unique(c, "_cid")
     return df.join(c, df[key] == c["_cid"], "left").drop("_cid")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import n_items, order_time
 from orderlake.schemas import ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
-from orderlake.sources import dimensions as dims
 
 QUALITY_RULES = (
     "null_customer", "blank_customer", "unknown_customer", "bad_order_time", "empty_items",
@@ -68,7 +67,7 @@ def unmatched_lines(bronze: DataFrame, products: DataFrame) -> DataFrame:
                           F.explode("parsedValue.items").alias("it"))
     pairs = lines.groupBy(F.col("it.productId").alias("productId"), "orderId").agg(
         F.count(F.lit(1)).alias("n"))
-    p = dims.bounded_broadcast(products.select("item_id"), dims.MAX_BROADCAST_PRODUCTS)
+    p = products.select("item_id")
     return pairs.join(p, pairs["productId"] == p["item_id"], "left_anti")
 
 
@@ -117,7 +116,7 @@ def validation(bronze: DataFrame, products: DataFrame) -> DataFrame:
     """
     key = ["batch_id", "topic", "partition", "offset"]
     lines = bronze.select(*key, F.explode("parsedValue.items.productId").alias("productId"))
-    p = dims.bounded_broadcast(products.select("item_id"), dims.MAX_BROADCAST_PRODUCTS)
+    p = products.select("item_id")
     bad_keys = lines.join(p, lines["productId"] == p["item_id"], "left_anti").select(*key).distinct()
     rows = bronze.join(bad_keys.withColumn("_unknown_product", F.lit(True)), key, "left")
     pv = "parsedValue"

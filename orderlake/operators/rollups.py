@@ -67,7 +67,6 @@ def by_address_then_place(rows: DataFrame, places: DataFrame, aggs: list[Column]
     """
     per_address = rows.groupBy("shippingAddress").agg(*aggs)
     p = dims.places(places)
-    p = dims.bounded_broadcast(p, dims.MAX_BROADCAST_PLACES)
     joined = per_address.join(p, per_address["shippingAddress"] == p["address"], "left")
     joined = joined.withColumn(part, location("display_name")[part])
     return joined.groupBy(part).agg(*merge)

@@ -12,7 +12,6 @@ from orderlake.operators import enrich, orders, quality, quantiles
 from orderlake.plans import sql
 from orderlake.schemas import ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
 from orderlake.session import run_dir
-from orderlake.sources import dimensions as dims
 from orderlake.sources import sinks
 from orderlake.sources.tables import Tables
 
@@ -147,10 +146,8 @@ def unconverted_crypto_orders(spark: SparkSession, folder: str) -> DataFrame:
     b = t.bronze_orders
     o = b.select(*orders.order_columns(b, "orderId", "paymentMethod", "totalAmount")).dropDuplicates(["orderId"])
     r = t.coin_rates.select("crypto_currency", "usd_rate")
-    coins = dims.bounded_broadcast(
-        r.select(F.upper(F.trim("crypto_currency")).alias("_coin")).distinct(), dims.MAX_BROADCAST_RATES)
-    exact = dims.bounded_broadcast(r.select(F.col("crypto_currency").alias("_exact"),
-                                            F.col("usd_rate").alias("_rate")), dims.MAX_BROADCAST_RATES)
+    coins = r.select(F.upper(F.trim("crypto_currency")).alias("_coin")).distinct()
+    exact = r.select(F.col("crypto_currency").alias("_exact"), F.col("usd_rate").alias("_rate"))
     o = o.join(coins, F.upper(F.trim(o["paymentMethod"])) == coins["_coin"], "left_semi")
     o = o.join(exact, o["paymentMethod"] == exact["_exact"], "left")
     reason = (F.when(F.col("_exact").isNull(), F.lit("no_exact_match"))

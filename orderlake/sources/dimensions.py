@@ -1,19 +1,16 @@
-"""Dimension tables and the size check that guards every broadcast."""
+"""Dimension tables and the check that their keys are unique.
+
+Joins leave the choice of a broadcast to Spark, which compares sizes in bytes
+with ``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a dimension is shipped whole to every task.
-MAX_BROADCAST_PRODUCTS = 2_000_000
-MAX_BROADCAST_RATES = 100_000
-MAX_BROADCAST_PLACES = 2_000_000
-MAX_BROADCAST_CUSTOMERS = 2_000_000
-
-
-# Counts already taken: (plan, input files with size and time) -> (rows seen, limit used).
-_CHECKED: dict[tuple, tuple[int, int]] = {}
+# Checks already passed: (plan, input files with size and time, key).
+_CHECKED: set[tuple] = set()
 _MAX_FINGERPRINT_FILES = 256
 
 
@@ -32,73 +29,22 @@ def _fingerprint(df: DataFrame) -> tuple | None:
     return df.semanticHash(), tuple(stats)
 
 
-def checked_rows(df: DataFrame, max_rows: int, unique_key: str | None = None) -> int:
-    """Rows of ``df``, counted up to ``max_rows + 1`` (a larger result means "more").
+def unique(df: DataFrame, key: str) -> DataFrame:
+    """``df`` itself, once no ``key`` repeats: a join on it would multiply rows.
 
-    With ``unique_key``, the same pass also counts distinct keys and raises
-    when a key repeats, since a join on it would multiply rows.  A count is
-    remembered for the same plan over the same unchanged files and reused
-    when it still answers the question: an exact count always does, a count
-    cut off at a lower limit only shows that ``df`` is above that limit.
+    Keys are counted where they are hashed to, so tables of any size are
+    checked.  A check is remembered for the same plan over the same unchanged files.
     """
-    key = _fingerprint(df)
-    if key is not None:
-        key = key + (unique_key,)
-        if key in _CHECKED:
-            seen, limit = _CHECKED[key]
-            if seen <= limit or limit >= max_rows:
-                return seen
-    head = df.limit(max_rows + 1)
-    if unique_key is None:
-        n = head.count()
-    else:
-        n, keyed, distinct = head.agg(F.count(F.lit(1)), F.count(unique_key), F.count_distinct(unique_key)).first()
-        if n <= max_rows and keyed != distinct:
-            raise ValueError(f"dimension key {unique_key} repeats ({keyed} keys, {distinct} distinct)")
-    if key is not None:
-        _CHECKED[key] = (n, max_rows)
-    return n
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, unique_key: str | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner (shuffled join, with adaptive execution splitting skewed keys).
-    """
-    return F.broadcast(df) if checked_rows(df, max_rows, unique_key) <= max_rows else df
-
-
-def product_key(number) -> F.Column:
-    """Product key: ``P`` plus the number zero-padded to three digits."""
-    return F.format_string("P%03d", number)
-
-
-def products(df: DataFrame) -> DataFrame:
-    """Product dimension: item_id, item_name, item_unit_price (and category)."""
-    cols = ["item_id", "item_name", "item_unit_price"]
-    if "category" in df.columns:
-        cols.append("category")
-    return df.select(*cols)
-
-
-def rates(df: DataFrame) -> DataFrame:
-    """Coin rate dimension: crypto_currency, usd_rate."""
-    return df.select("crypto_currency", "usd_rate")
+    known = _fingerprint(df)
+    if known is None or (*known, key) not in _CHECKED:
+        repeated = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").first()
+        if repeated:
+            raise ValueError(f"dimension key {key} repeats: {repeated[0]!r} has {repeated[1]} rows")
+        if known is not None:
+            _CHECKED.add((*known, key))
+    return df
 
 
 def places(df: DataFrame) -> DataFrame:
     """Geocoder answers, one per looked-up address (repeated rows are copies)."""
     return df.select("address", "display_name").dropDuplicates(["address"])
-
-
-def customers(df: DataFrame) -> DataFrame:
-    """Customer dimension: id, name, contact details and home address."""
-    return df.select("customer_id", "name", "email", "phone", "address")
-
-
-def assert_unique(df: DataFrame, key: str, what: str) -> None:
-    """Fail when a dimension key repeats (a join would multiply rows)."""
-    dup = df.groupBy(key).count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"{what}: key {key}={dup[0][0]!r} appears {dup[0][1]} times")

@@ -1,5 +1,7 @@
 """Physical plans: broadcast dimensions, pruned scans, top-k, partial aggregation, no row-at-a-time Python."""
 
+import pytest
+
 from orderlake.plans import analytics, fraud, quality, refine
 
 
@@ -41,17 +43,23 @@ def test_no_python_in_quality_plans(spark, sf001):
         assert "BatchEvalPython" not in p and "PythonUDF" not in optimized(df)
 
 
-def test_size_check_is_remembered_per_plan_and_files(spark, tmp_path):
-    from orderlake.sources import dimensions as dims
+def test_key_check_sees_new_files_and_large_tables(spark, tmp_path):
+    from orderlake.operators import enrich
 
-    path = str(tmp_path / "dim")
-    spark.range(50).write.parquet(path)
-    df = spark.read.parquet(path)
-    assert dims.checked_rows(df, 10) == 11  # cut off: more than 10
-    assert dims.checked_rows(spark.read.parquet(path), 100) == 50  # limit grew: counted again
-    assert dims.checked_rows(spark.read.parquet(path), 5) == 50  # exact count answers any limit
-    spark.range(80).write.mode("append").parquet(path)
-    assert dims.checked_rows(spark.read.parquet(path), 100) == 101  # new files: counted again, now above
+    path = str(tmp_path / "products")
+    made_up = ["concat('P', id) AS item_id", "'name' AS item_name", "1.0D AS item_unit_price"]
+    spark.range(50_000).selectExpr(*made_up).write.parquet(path)
+    lines = spark.createDataFrame([("P7", 1)], "productId string, quantity int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # too large to broadcast
+    try:
+        joined = enrich.with_products(lines, spark.read.parquet(path))
+        assert joined.count() == 1 and "SortMergeJoin" in plan(joined)
+        spark.range(7, 8).selectExpr(*made_up).write.mode("append").parquet(path)
+        with pytest.raises(ValueError, match="repeats"):
+            enrich.with_products(lines, spark.read.parquet(path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_partitioned_writes_rebalance_on_the_date(spark, sf001):
@@ -66,8 +74,6 @@ def test_partitioned_writes_rebalance_on_the_date(spark, sf001):
 
 
 def test_repeated_dimension_key_is_refused(spark):
-    import pytest
-
     from orderlake.operators import enrich
 
     # made-up rates with one coin listed twice
