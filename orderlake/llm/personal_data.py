@@ -12,6 +12,8 @@ Everything is an SQL expression on the row itself, so nothing is shuffled.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,8 +160,14 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key of this deployment, from the session setting ``orderlake.pseudonym.key``."""
-    return spark.conf.get(KEY_SETTING, "change-me")
+    """The secret key in the session setting ``orderlake.pseudonym.key``.
+
+    Without one, a random key is set for this session: values stay linked within it, but not to
+    tables that other sessions write.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
