@@ -267,6 +267,20 @@ def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
         F.min("t").alias("first_order"), F.max("t").alias("last_order"))
 
 
+def customer_lifetime_segments(spark: SparkSession, folder: str, vip: float = 50_000,
+                               regular: float = 10_000) -> DataFrame:
+    """Customers by what they spent in USD over all their orders, each order once.
+
+    Above ``vip`` a customer is 'VIP', above ``regular`` 'Regular', else 'Normal'.
+    An order without a valid total counts as an order of 0.
+    """
+    o = _first_orders_usd(Tables(spark, folder), "customerId").filter(F.col("customerId").isNotNull())
+    o = o.withColumn("usd", F.coalesce(F.nanvl("totalAmountUSD", F.lit(0.0)), F.lit(0.0)))
+    spent = o.groupBy("customerId").agg(F.count(F.lit(1)).alias("n_orders"), rollups.revenue("usd", name="spend_usd"))
+    return spent.withColumn("segment", F.when(F.col("spend_usd") > vip, "VIP").when(
+        F.col("spend_usd") > regular, "Regular").otherwise("Normal"))
+
+
 def settled_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily USD revenue per method over paid, not cancelled orders, each once."""
     o = _first_orders_usd(Tables(spark, folder), "orderDate", "paymentStatus", "orderStatus")
@@ -348,6 +362,17 @@ SELECT customerId, count(*) AS n_orders, {sql.exact_sum('totalAmountUSD')} AS re
 FROM o WHERE customerId IS NOT NULL GROUP BY 1
 """
 
+CUSTOMER_LIFETIME_SEGMENTS_SQL = f"""
+WITH {_FIRST_USD},
+spent AS (
+  SELECT customerId, count(*) AS n_orders,
+    {sql.exact_sum('CASE WHEN isnan(totalAmountUSD) THEN 0 ELSE coalesce(totalAmountUSD, 0) END')} AS spend_usd
+  FROM o WHERE customerId IS NOT NULL GROUP BY 1
+)
+SELECT *, CASE WHEN spend_usd > 50000 THEN 'VIP' WHEN spend_usd > 10000 THEN 'Regular' ELSE 'Normal' END AS segment
+FROM spent
+"""
+
 SETTLED_REVENUE_DAILY_SQL = f"""
 WITH {_FIRST_USD}
 SELECT CAST(t AS DATE) AS order_date, paymentMethod, count(*) AS n_orders,
