@@ -11,6 +11,7 @@ ORDER_FIELDS = (
     "orderId", "orderDate", "customerId", "shippingAddress", "totalAmount", "items",
     "paymentMethod", "paymentStatus", "orderStatus", "message",
 )
+RANK = ("timestamp", "partition", "offset", "topic", "batch_id")  # which copy of an order is its first
 TRANSPORT = ("topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -58,13 +59,13 @@ def explode_items(df: DataFrame, items: str = "items") -> DataFrame:
 
 def first_copies(df: DataFrame, key: str = "orderId") -> DataFrame:
     """One row per ``key``: the copy with the earliest record timestamp, then
-    lowest partition, then lowest offset.
+    lowest partition, offset, topic and batch id.
 
     A hash-partitioned aggregate with map-side combining, so copies of one key
     never gather in one task beyond one partial row per map task.
     """
     others = [c for c in df.columns if c != key]
-    rank = F.struct("timestamp", "partition", "offset")
+    rank = F.struct(*RANK)
     kept = F.min_by(F.struct(*others), rank)
     return df.groupBy(key).agg(kept.alias("_kept")).select(key, "_kept.*")
 
@@ -74,14 +75,19 @@ def order_grain(bronze: DataFrame, *fields: str, transport: bool = False) -> Dat
 
     Values come from each order's first copy (see :func:`first_copies`).
     """
-    cols = [order_field(bronze, "orderId").alias("orderId"), "timestamp", "partition", "offset"]
+    cols = [order_field(bronze, "orderId").alias("orderId"), *RANK]
     cols += [order_field(bronze, f).alias(f) for f in fields if f != "orderId"]
     kept = first_copies(bronze.select(*cols))
     if not transport:
-        kept = kept.drop("timestamp", "partition", "offset")
+        kept = kept.drop(*RANK)
     return kept
 
 
+def known_orders(bronze: DataFrame, *fields: str) -> DataFrame:
+    """:func:`order_grain` of the rows that have an order id."""
+    return order_grain(bronze, *fields).filter(F.col("orderId").isNotNull())
+
+
 def with_item_count(df: DataFrame, items: str = "items", name: str = "n_items") -> DataFrame:
     """Adds the number of item entries (0 for an empty or null list)."""
     return df.withColumn(name, n_items(items))

@@ -274,7 +274,7 @@ def customer_lifetime_segments(spark: SparkSession, folder: str, vip: float = 50
     Above ``vip`` a customer is 'VIP', above ``regular`` 'Regular', else 'Normal'.
     An order without a valid total counts as an order of 0.
     """
-    o = _first_orders_usd(Tables(spark, folder), "customerId").filter(F.col("customerId").isNotNull())
+    o = _first_orders_usd(Tables(spark, folder), "customerId").filter("customerId is not null and orderId is not null")
     o = o.withColumn("usd", F.coalesce(F.nanvl("totalAmountUSD", F.lit(0.0)), F.lit(0.0)))
     spent = o.groupBy("customerId").agg(F.count(F.lit(1)).alias("n_orders"), rollups.revenue("usd", name="spend_usd"))
     return spent.withColumn("segment", F.when(F.col("spend_usd") > vip, "VIP").when(
@@ -367,7 +367,7 @@ WITH {_FIRST_USD},
 spent AS (
   SELECT customerId, count(*) AS n_orders,
     {sql.exact_sum('CASE WHEN isnan(totalAmountUSD) THEN 0 ELSE coalesce(totalAmountUSD, 0) END')} AS spend_usd
-  FROM o WHERE customerId IS NOT NULL GROUP BY 1
+  FROM o WHERE customerId IS NOT NULL AND orderId IS NOT NULL GROUP BY 1
 )
 SELECT *, CASE WHEN spend_usd > 50000 THEN 'VIP' WHEN spend_usd > 10000 THEN 'Regular' ELSE 'Normal' END AS segment
 FROM spent

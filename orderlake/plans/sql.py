@@ -33,12 +33,12 @@ def place_part(display_name: str, i: int) -> str:
     return f"(CASE WHEN {display_name} IS NULL THEN 'Unknown' ELSE {kept}[{i + 1}] END)"
 
 
-# Each order once, from its copy with the earliest timestamp, then partition, then offset.
+# Each order once, from its copy with the earliest timestamp, then partition, offset, topic and batch.
 FIRST_COPIES = """
 first_copies AS (
   SELECT * FROM (
     SELECT b.*, row_number() OVER (
-      PARTITION BY b.parsedValue.orderId ORDER BY b.timestamp, b.partition, b.offset) AS _rn
+      PARTITION BY b.parsedValue.orderId ORDER BY b.timestamp, b.partition, b.offset, b.topic, b.batch_id) AS _rn
     FROM bronze_orders b) WHERE _rn = 1
 )"""
 

@@ -89,6 +89,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
      .partitionBy(*partition_by).save(path))
 
 
-def append(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append ``df`` to the table at ``path``."""
-    writer(df, "append").save(path)
+    writer(df, "append").partitionBy(*partition_by).save(path)

@@ -3,7 +3,7 @@
 A folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 ``order_records`` (raw topic records), ``bronze_orders`` (decoded history),
 and the dimensions ``schema_registry``, ``products``, ``coin_rates``,
-``customers`` and ``place_lookup``.
+``coin_rate_history`` (rates over time), ``customers`` and ``place_lookup``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.session import use_utc
 
 TABLE_NAMES = ("order_records", "bronze_orders", "schema_registry", "products", "coin_rates",
-               "customers", "place_lookup")
+               "coin_rate_history", "customers", "place_lookup")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import numpy as np
 
-TABLES = ("order_records", "bronze_orders", "schema_registry", "products", "coin_rates",
+TABLES = ("order_records", "bronze_orders", "schema_registry", "products", "coin_rates", "coin_rate_history",
           "customers", "place_lookup")
 
 
