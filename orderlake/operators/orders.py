@@ -28,14 +28,15 @@ def order_columns(bronze: DataFrame, *names: str) -> list[F.Column]:
     return [order_field(bronze, n).alias(n) for n in names]
 
 
-def flatten(bronze: DataFrame) -> DataFrame:
+def flatten(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lift the order fields to columns; parse the event time and its date.
 
     ``orderDateTime`` is the order time text read as UTC (null when it does
-    not parse) and ``orderDate`` its date.  Transport columns are dropped.
+    not parse) and ``orderDate`` its date.  Of the transport columns, those in
+    ``keep`` stay.
     """
     return bronze.select(
-        "batch_id",
+        *keep, "batch_id",
         order_field(bronze, "orderId").alias("orderId"),
         order_time(order_field(bronze, "orderDate")).alias("orderDateTime"),
         *order_columns(bronze, "customerId", "shippingAddress", "totalAmount", "items",

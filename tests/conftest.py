@@ -34,6 +34,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="orderlake-tables-"))
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
