@@ -8,6 +8,8 @@ when the Delta Lake connector is deployed.  Appends merge added columns
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
      .partitionBy(*partition_by).save(path))
 
 
+def add_partitions(df: DataFrame, path: str, column: str, writer_id: str, version: int) -> None:
+    """Add the partitions of ``df`` that the table lacks; those it has stay as they are.
+
+    Files are written aside and moved in by partition, so a reader or stream sees
+    a partition whole or not at all, and a repeated call gives a stream no new
+    files.  Delta recognises the repeated call by ``writer_id`` and ``version`` instead.
+    """
+    spark = df.sparkSession
+    if table_format(spark) == "delta":
+        writer(df, "append").option("txnAppId", writer_id).option("txnVersion", version).partitionBy(column).save(path)
+        return
+    aside = f"{path}/_aside-{uuid.uuid4().hex}"  # readers skip names that begin with an underscore
+    writer(df, "overwrite").partitionBy(column).save(aside)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    written = hadoop.Path(aside)
+    fs = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in fs.listStatus(written):
+        target = hadoop.Path(path, part.getPath().getName())
+        if part.isDirectory() and not fs.exists(target) and not fs.rename(part.getPath(), target):
+            raise OSError(f"cannot move {part.getPath()} to {target}")
+    fs.delete(written, True)
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append ``df`` to the table at ``path``."""
     writer(df, "append").partitionBy(*partition_by).save(path)

@@ -229,9 +229,9 @@ def start_ingest(records: DataFrame, registry: wire.Registry, bronze_path: str,
     """Decode topic records into the bronze table, one lineage batch per
     micro-batch and writer schema.
 
-    The bronze table is partitioned by ``batch_id`` and each micro-batch is
-    written with dynamic partition overwrite; since the id is derived from
-    the micro-batch id, a replayed micro-batch replaces its own rows.
+    The bronze table is partitioned by ``batch_id``, which is derived from the
+    micro-batch id.  A replayed micro-batch adds only the partitions that are
+    missing, so streams that follow the table don't meet its rows again.
     Undecodable records go to ``rejects_path`` (or fail the batch when no
     rejects table is given).
     """
@@ -252,7 +252,7 @@ def start_ingest(records: DataFrame, registry: wire.Registry, bronze_path: str,
             out = good.select(batch_id_for(ingest_id, epoch_id, F.col("schema_id")).alias("batch_id"),
                               "topic", "partition", "offset", "timestamp", "timestampType",
                               F.col("key").cast("string").alias("key"), "parsedValue")
-            sinks.overwrite_partitions(out, bronze_path, ("batch_id",))
+            sinks.add_partitions(out, bronze_path, "batch_id", ingest_id, epoch_id)
         finally:
             decoded.unpersist()
 

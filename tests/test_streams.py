@@ -185,6 +185,20 @@ def test_ingest_then_counters_chain(spark, sf001, tmp_path):
     assert sorted_rows(items) == sorted_rows(jobs.items_per_customer(bronze))
 
 
+def test_replayed_ingest_is_not_counted_again(spark, sf0001, tmp_path):
+    lake = str(tmp_path)
+    registry = wire.Registry(Tables(spark, sf0001).schema_registry)
+    counted = []
+    for _ in range(2):
+        io.run_to_end(jobs.start_ingest(io.records_stream(spark, sf0001), registry, f"{lake}/bronze_orders.parquet",
+                                        f"{lake}/ck/ingest", "replay", rejects_path=f"{lake}/rejects", trigger=ONCE))
+        jobs.await_all(jobs.start_live_counters(io.bronze_stream(spark, lake), f"{lake}/counters", ONCE).values())
+        counted.append(sorted_rows(spark.read.parquet(f"{lake}/counters/items_per_customer")))
+        drop_last_commit(f"{lake}/ck/ingest")
+    assert counted[0] == counted[1] != []
+    assert not [n for n in os.listdir(f"{lake}/bronze_orders.parquet") if n.startswith("_aside")]
+
+
 def test_update_log_compaction(spark, sf001, tmp_path):
     base = str(tmp_path)
     t = Tables(spark, sf001)
