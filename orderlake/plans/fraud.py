@@ -9,7 +9,7 @@ from orderlake.functions.columns import normalized_address, order_time
 from orderlake.operators import enrich, fraud, graph, orders
 from orderlake.plans import sql
 from orderlake.sources import sinks
-from orderlake.session import run_dir
+from orderlake.session import run_dir, shared_dir
 from orderlake.sources.tables import Tables
 
 RING_MIN_DELIVERIES = 3
@@ -83,7 +83,9 @@ def shared_address_rings(spark: SparkSession, folder: str,
     cust = t.customers.select("customer_id", normalized_address("address").alias("home"))
     # Shared homes: link every customer to the smallest id at that address
     # (a star per address, never all pairs).
-    anchor = cust.groupBy("home").agg(F.min("customer_id").alias("anchor"))
+    # Written before it is joined: only then can Spark split the rows of a hot home.
+    shared_dir(spark)
+    anchor = cust.groupBy("home").agg(F.min("customer_id").alias("anchor")).checkpoint()
     home_edges = cust.join(anchor, "home").select(F.col("customer_id").alias("src"), F.col("anchor").alias("dst"))
     # Deliveries: distinct orders of a known customer to a customer's home.
     # Everyone living there is already joined to the home's anchor, so one

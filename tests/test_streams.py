@@ -199,12 +199,17 @@ def test_replayed_ingest_is_not_counted_again(spark, sf0001, tmp_path):
     assert not [n for n in os.listdir(f"{lake}/bronze_orders.parquet") if n.startswith("_aside")]
 
 
-def test_update_log_compaction(spark, sf001, tmp_path):
-    base = str(tmp_path)
-    t = Tables(spark, sf001)
-    agg = jobs.hourly_revenue(io.bronze_stream(spark, sf001), t.coin_rates)
-    io.run_to_end(jobs.start_updates(agg, "hourly_test", f"{base}/log", f"{base}/ck", ONCE))
-    compacted = io.compact_update_log(spark, f"{base}/log", ["window_start"], f"{base}/current")
-    assert sorted_rows(compacted.select(*agg.columns)) == sorted_rows(
-        io.latest_rows(spark, f"{base}/log", ["window_start"]).select(*agg.columns))
-    assert compacted.count() == compacted.select("window_start").distinct().count()
+def test_update_log_compaction_between_triggers(spark, tmp_path):
+    log = str(tmp_path / "log")
+    write = io.upsert_log(log)
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, n long")
+    current = lambda: sorted_rows(io.latest_rows(spark, log, ["k"]))
+    write(rows(("a", 1), ("b", 1)), 0)
+    write(rows(("a", 2)), 1)
+    io.compact_update_log(spark, log, ["k"])
+    assert current() == [("a", 2), ("b", 1)]
+    write(rows(("b", 9)), 0)  # never so in a stream: shows that compacted triggers are not read
+    write(rows(("a", 3), ("c", 1)), 2)
+    assert current() == [("a", 3), ("b", 1), ("c", 1)]
+    io.compact_update_log(spark, log, ["k"])
+    assert current() == [("a", 3), ("b", 1), ("c", 1)]
