@@ -155,9 +155,15 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: tuple[str, ...]
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language: null texts and texts without a letter."""
+    """``docs`` without the rows whose text has no language: null texts and texts without a letter.
+
+    Where no row names its language there is nothing to learn from, and every text with a letter stays.
+    """
     names = ("__language", "__score")
-    return identify(docs, fit(docs), tuple(docs.columns), names).filter(F.col(names[0]) != UNDETERMINED).drop(*names)
+    model = fit(docs, F.col("lang") != UNDETERMINED)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, model, tuple(docs.columns), names).filter(F.col(names[0]) != UNDETERMINED).drop(*names)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
