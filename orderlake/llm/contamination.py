@@ -7,9 +7,13 @@ characters and ``k`` edits, and these lie on neighbouring diagonals.  So shared
 q-grams are counted in overlapping bands of diagonals, and only bands that
 reach the bound are aligned with the item.
 
+A text may also quote a part of an item only.  So each stretch of an item that has
+``PART_WORDS`` words, or ``PART_CHARS`` characters if these are fewer, is searched
+in the same way with an edit budget of its own.  Shorter parts don't count.
+
 The items are a query set held by every task; a large set is searched in
 blocks.  Documents are read in place: nothing is shuffled.  Case and the kind
-of white space are ignored.  Items shorter than a q-gram must occur exactly.
+of white space are ignored.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from orderlake.llm import arrays
 
 Q = 8
 EDIT_RATE = 0.1
+PART_WORDS = 13
+PART_CHARS = 80
 BLOCK_CHARS = 2_000_000
 _WINDOW = 1 << 17
 _FILTER_BITS = 21
@@ -73,6 +79,27 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
     return None if edits > budget else (edits, start, min(max(low + best + len(item), start), len(text)))
 
 
+def _budget(sizes: np.ndarray, edit_rate: float) -> np.ndarray:
+    """Edits allowed in passages of these sizes: as many as leave a shared q-gram to look for."""
+    return np.minimum((sizes * edit_rate).astype(np.int64), np.maximum((sizes - Q) // Q, 0))
+
+
+def _parts(item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of an item start and stop; none if the item is no longer than a part.
+
+    One starts at each word, and inside a word where ``PART_CHARS`` characters hold fewer words than a part.
+    """
+    inside = np.append(item != 32, False)
+    begins = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    ends = np.flatnonzero(~inside & np.append(False, inside[:-1]))
+    start = np.arange(len(item))
+    last = np.searchsorted(begins, start) + PART_WORDS - 1
+    by_words = np.append(ends, 1 << 40)[np.minimum(last, len(ends))]
+    stop = np.minimum(by_words, start + PART_CHARS)
+    use = (stop <= len(item)) & (stop - start < len(item)) & (np.isin(start, begins) | (stop < by_words))
+    return start[use], stop[use]
+
+
 class PassageIndex:
     """The q-grams of a block of items, with where each occurs."""
 
@@ -80,9 +107,14 @@ class PassageIndex:
         self.ids = [i for i, _ in items]
         self.items = [_normal(t) for _, t in items]
         sizes = np.array([len(p) for p in self.items], np.int64)
-        # As many edits as leave a shared q-gram to look for.
-        self.budgets = np.minimum((sizes * edit_rate).astype(np.int64), np.maximum((sizes - Q) // Q, 0))
+        self.budgets = _budget(sizes, edit_rate)
         self.least = sizes - Q + 1 - self.budgets * Q
+        self.parts = []
+        for start, stop in map(_parts, self.items):
+            budget = _budget(stop - start, edit_rate)
+            self.parts.append((start, stop, budget, stop - start - Q + 1 - budget * Q))
+        self.part_budget = max((int(p[2].max(initial=0)) for p in self.parts), default=0)
+        self.part_least = np.array([p[3].min(initial=1 << 40) for p in self.parts], np.int64)
         self.short = [(i, t.lower()) for i, t in items if 0 < len(_normal(t)) < Q]
         grams = [_grams(p) for p in self.items]
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -96,46 +128,78 @@ class PassageIndex:
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
         self.longest = int(sizes.max(initial=0))
 
-    def _bands(self, points: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items and ranges of diagonals that share enough q-grams with ``points``."""
+    def _hits(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every q-gram that ``points`` shares with an item: the item, the place in it and the diagonal."""
         grams = _grams(points)
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
-        if not len(at) or not len(self.grams):
-            return
-        known = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+        known = np.minimum(np.searchsorted(self.grams, grams[at]), max(len(self.grams) - 1, 0))
         same = self.grams[known] == grams[at]
         at, known = at[same], known[same]
+        least = min(self.least[self.least > 0].min(initial=1 << 60), self.part_least.min(initial=1 << 60))
+        if len(at) < least:
+            at, known = at[:0], known[:0]
         many = self.first[known + 1] - self.first[known]
-        if len(at) < self.least[self.least > 0].min(initial=1 << 60) or not len(at):
-            return
         posting = np.arange(many.sum()) + np.repeat(self.first[known] - np.append(0, np.cumsum(many)[:-1]), many)
-        item = self.owner[posting]
-        width = 2 * self.budgets[item] + 1
-        band = (np.repeat(at, many) - self.place[posting] + self.longest) // width
+        place = self.place[posting]
+        return self.owner[posting], place, np.repeat(at, many) - place
+
+    def _bands(self, item: np.ndarray, diagonal: np.ndarray, budgets: np.ndarray,
+               least: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and ranges of diagonals with at least ``least`` hits; each range holds two bands."""
+        width = 2 * budgets[item] + 1
+        band = (diagonal + self.longest) // width
         key, counts = np.unique((item << 34) + band + 1, return_counts=True)
         after = np.searchsorted(key, key + 1)
         follows = (after < len(key)) & (key[np.minimum(after, len(key) - 1)] == key + 1)
         pair = counts + np.where(follows, counts[np.minimum(after, len(key) - 1)], 0)
-        for k in np.flatnonzero(pair >= self.least[key >> 34]):
+        for k in np.flatnonzero(pair >= least[key >> 34]):
             i, b = int(key[k] >> 34), int(key[k] & ((1 << 34) - 1)) - 1
-            w = 2 * int(self.budgets[i]) + 1
+            w = 2 * int(budgets[i]) + 1
             yield i, b * w - self.longest, (b + 2) * w - 1 - self.longest
 
+    def _part(self, i: int, places: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int] | None:
+        """A part of item ``i`` that occurs on the diagonals from ``low`` to ``high``, where ``places`` of it are hit."""
+        start, stop, budget, least = self.parts[i]
+        hit = np.zeros(len(self.items[i]) + 1, np.int64)
+        hit[places + 1] = 1
+        hit = np.cumsum(hit)
+        spare = hit[stop - Q + 1] - hit[start] - least
+        for p in np.argsort(-spare, kind="stable")[:np.count_nonzero(spare >= 0)]:
+            a, k = int(start[p]), int(budget[p])
+            aligned = align(self.items[i][a:stop[p]], text, low + a - k, high + a + k, k)
+            if aligned:
+                return aligned
+        return None
+
     def search(self, text: str) -> list[dict]:
-        """The closest occurrence of each item that occurs in ``text``."""
+        """The closest occurrence of each item that occurs in ``text``, or else of a part of it."""
         best: dict[int, tuple[int, int, int]] = {}
+        partly: dict[int, tuple[int, int, int]] = {}
         points = _normal(text)
         window = max(_WINDOW, 4 * self.longest)
+        part_budgets = np.full(len(self.items), self.part_budget)
         for start in range(0, max(len(points), 1), window):
             part = points[start:start + window + 2 * self.longest]
-            for i, low, high in self._bands(part):
+            item, place, diagonal = self._hits(part)
+            if not len(item):
+                continue
+            for i, low, high in self._bands(item, diagonal, self.budgets, self.least):
                 budget = int(self.budgets[i])
                 aligned = align(self.items[i], part, low - budget, high + budget, budget)
                 if aligned:
                     edits, a, b = aligned
                     found = (edits, start + a, start + b)
                     best[i] = min(best.get(i, found), found)
-        out = [{"item_id": self.ids[i], "start": a, "stop": b, "edits": e} for i, (e, a, b) in sorted(best.items())]
+            for i, low, high in self._bands(item, diagonal, part_budgets, self.part_least):
+                if i in best or partly.get(i, (1,))[0] == 0:
+                    continue
+                aligned = self._part(i, place[(item == i) & (diagonal >= low) & (diagonal <= high)], part, low, high)
+                if aligned:
+                    edits, a, b = aligned
+                    found = (edits, start + a, start + b)
+                    partly[i] = min(partly.get(i, found), found)
+        out = [{"item_id": self.ids[i], "start": a, "stop": b, "edits": e}
+               for i, (e, a, b) in sorted((partly | best).items())]
         for i, short in self.short:
             a = text.lower().find(short)
             if a >= 0:
@@ -145,7 +209,7 @@ class PassageIndex:
 
 def with_passages(docs: DataFrame, items: DataFrame, name: str = "passages", edit_rate: float = EDIT_RATE,
                   block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` and a column ``name``: the items (item_id, text) that occur in each text.
+    """``docs`` and a column ``name``: the items (item_id, text) that occur in each text, whole or in part.
 
     Each has the code points where its closest occurrence starts and stops, and the
     edits in it.  Null and empty texts and items give no passages.
@@ -176,7 +240,7 @@ def _search_block(docs: DataFrame, index, name: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """``docs`` without the rows whose text holds a passage of ``items``."""
+    """``docs`` without the rows whose text holds an item of ``items`` or a part of one."""
     return with_passages(docs, items, "__passages", edit_rate).filter(F.size("__passages") == 0).drop("__passages")
 
 

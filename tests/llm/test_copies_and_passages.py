@@ -88,7 +88,21 @@ def test_passages(spark):
     for block in (2_000_000, 100):  # in one block and in several
         found = {r.doc_id: [(p.item_id, p.start, p.edits) for p in r.found]
                  for r in contamination.with_passages(docs, items, "found", block_chars=block).collect() if r.found}
-        assert found == {1: [(1, 240, 0)], 2: [(1, 7, 3)], 7: [(1, 140_000, 0)], 8: [(4, 4, 0)]}
+        assert found == {1: [(1, 240, 0)], 2: [(1, 7, 3)], 3: [(1, 0, 0)], 7: [(1, 140_000, 0)], 8: [(4, 4, 0)]}
     kept = contamination.drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [4, 5, 6]
     assert contamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)
+
+
+def test_quoted_parts_of_items():
+    long, other = words(60, 200), " ".join(words(61, 300))
+    unbroken = "".join(words(62, 60))
+    index = contamination.PassageIndex([(1, " ".join(long)), (2, unbroken)])
+    ids = lambda quote: [p["item_id"] for p in index.search(f"{other} {quote} {other}")]
+    for at in range(0, 187, 17):
+        quote = " ".join(long[at:at + 13])
+        assert ids(quote) == ids(quote[:20] + "#" + quote[21:]) == [1]
+        assert ids(" ".join(long[at:at + 6])) == []
+    assert ids(unbroken[31:111]) == [2] and ids(unbroken[31:71]) == []
+    found, = index.search(f"{other} {' '.join(long[50:63])}")
+    assert abs(found["start"] - len(other)) < 15 and found["stop"] - found["start"] >= 60 and found["edits"] <= 1
