@@ -13,16 +13,20 @@ in the same way with an edit budget of its own.  Shorter parts don't count.
 
 The items are a query set held by every task; a large set is searched in
 blocks.  Documents are read in place: nothing is shuffled.  Case and the kind
-of white space are ignored.
+of white space are ignored, and so are blank items and white space around an item.
+
+Items shorter than a q-gram, such as ``yes`` or ``42``, must occur exactly and between word
+boundaries.  They are reported, but occur in any text, so no document is dropped for them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
@@ -44,6 +48,11 @@ def _normal(text: str) -> np.ndarray:
     return points
 
 
+def _one_space(text: str) -> str:
+    """As ``_normal``, but a string."""
+    return re.sub(r"[\x00-\x20]", " ", text.lower())
+
+
 def _grams(points: np.ndarray) -> np.ndarray:
     """Hashes of all runs of ``Q`` (eight) characters, by doubling their width three times."""
     runs, width = points.astype(np.uint64) + np.uint64(1), 1
@@ -115,7 +124,8 @@ class PassageIndex:
             self.parts.append((start, stop, budget, stop - start - Q + 1 - budget * Q))
         self.part_budget = max((int(p[2].max(initial=0)) for p in self.parts), default=0)
         self.part_least = np.array([p[3].min(initial=1 << 40) for p in self.parts], np.int64)
-        self.short = [(i, t.lower()) for i, t in items if 0 < len(_normal(t)) < Q]
+        self.short = [(i, re.compile(rf"(?<!\w){re.escape(_one_space(t))}(?!\w)"))
+                      for i, t in items if 0 < len(_normal(t)) < Q]
         grams = [_grams(p) for p in self.items]
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
@@ -200,21 +210,27 @@ class PassageIndex:
                     partly[i] = min(partly.get(i, found), found)
         out = [{"item_id": self.ids[i], "start": a, "stop": b, "edits": e}
                for i, (e, a, b) in sorted((partly | best).items())]
+        spaced = _one_space(text) if self.short else ""
         for i, short in self.short:
-            a = text.lower().find(short)
-            if a >= 0:
-                out.append({"item_id": i, "start": a, "stop": a + len(short), "edits": 0})
+            found = short.search(spaced)
+            if found:
+                out.append({"item_id": i, "start": found.start(), "stop": found.end(), "edits": 0})
         return out
 
 
+def _core() -> Column:
+    """The text of an item without white space around it."""
+    return F.regexp_replace("text", r"(?U)^[\s\x00-\x20]+|[\s\x00-\x20]+$", "")
+
+
 def with_passages(docs: DataFrame, items: DataFrame, name: str = "passages", edit_rate: float = EDIT_RATE,
                   block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` and a column ``name``: the items (item_id, text) that occur in each text, whole or in part.
 
     Each has the code points where its closest occurrence starts and stops, and the
-    edits in it.  Null and empty texts and items give no passages.
+    edits in it.  Null and blank texts and items give no passages.
     """
-    usable = items.filter(F.length("text") > 0).select(F.col("item_id").cast("long"), "text").distinct()
+    usable = items.select(F.col("item_id").cast("long"), _core().alias("text")).filter(F.length("text") > 0).distinct()
     size = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // block_chars)
     out = docs.withColumn(name, F.array().cast(_PASSAGE))
@@ -240,7 +256,11 @@ def _search_block(docs: DataFrame, index, name: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """``docs`` without the rows whose text holds an item of ``items`` or a part of one."""
+    """``docs`` without the rows whose text holds an item of ``items`` or a part of one.
+
+    Items of fewer than ``Q`` characters don't count.
+    """
+    items = items.filter(F.length(_core()) >= Q)
     return with_passages(docs, items, "__passages", edit_rate).filter(F.size("__passages") == 0).drop("__passages")
 
 

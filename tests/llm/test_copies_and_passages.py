@@ -90,7 +90,7 @@ def test_passages(spark):
                  for r in contamination.with_passages(docs, items, "found", block_chars=block).collect() if r.found}
         assert found == {1: [(1, 240, 0)], 2: [(1, 7, 3)], 3: [(1, 0, 0)], 7: [(1, 140_000, 0)], 8: [(4, 4, 0)]}
     kept = contamination.drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [4, 5, 6]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 8]
     assert contamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
@@ -106,3 +106,11 @@ def test_quoted_parts_of_items():
     assert ids(unbroken[31:111]) == [2] and ids(unbroken[31:71]) == []
     found, = index.search(f"{other} {' '.join(long[50:63])}")
     assert abs(found["start"] - len(other)) < 15 and found["stop"] - found["start"] >= 60 and found["edits"] <= 1
+
+
+def test_short_and_blank_items(spark):
+    docs = spark.createDataFrame([(1, "Bananas cost 420"), (2, "it was 42, a\tB"), (3, " " * 20)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a"), (2, " 42\n"), (3, " "), (4, "\n" + " " * 12), (5, "a b")], "item_id long, text string")
+    found = {r.doc_id: {(p.item_id, p.start, p.stop) for p in r.passages} for r in contamination.with_passages(docs, items).collect()}
+    assert found == {1: set(), 2: {(1, 11, 12), (2, 7, 9), (5, 11, 14)}, 3: set()}
+    assert contamination.drop_contaminated(docs, items).count() == 3
