@@ -4,9 +4,10 @@ Targets come from capped water-filling: every source gets a share of the mix by
 its weight, but never more than ``max_epochs`` times its own size; what is cut
 off goes to the others by weight, until no source is above its cap.
 
-A source's target is met to the word.  All its documents are repeated a whole
+``mix`` meets a source's target to the word.  All its documents are repeated a whole
 number of times, and what is left is filled from its documents in a seeded
-order; the last of these is taken in part.  The order follows a hash, cut into
+order; the last of these is taken in part.  ``take`` returns whole documents only, so there
+the last one comes in or stays out, whichever is nearer to the target.  The order follows a hash, cut into
 ``BUCKETS`` ranges, so a source of any size is summed range by range and never
 sorted in one task.
 """
@@ -98,16 +99,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), size_of_m
 def take(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its ``repetition`` from 1.
 
-    A repetition that is taken in part has the first words of the text only, as many as are taken.
+    Texts are never cut: a repetition that the mix takes in part is there if that part is half the text or more.
     """
     mixed = mix(docs, keep_columns=True, **options).filter("mix_taken > 0")
-    times = F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int")
-    rows = mixed.withColumn("__nth", F.explode(F.sequence(F.lit(1), times)))
-    words = F.least(F.col("mix_size"), F.col("mix_taken") - (F.col("__nth") - 1) * F.col("mix_size"))
-    cut = F.when(words < F.col("mix_size"), F.array_join(
-        F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, words.cast("int")), " ")).otherwise(F.col("text"))
-    columns = [cut.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "repetition"]
-    return rows.select(*columns, F.col("__nth").alias("repetition"))
+    times = F.round(F.col("mix_taken") / F.col("mix_size")).cast("int")
+    rows = mixed.filter(times > 0).withColumn("__nth", F.explode(F.sequence(F.lit(1), times)))
+    return rows.select(*(c for c in docs.columns if c != "repetition"), F.col("__nth").alias("repetition"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
