@@ -6,8 +6,9 @@ of all blocks are added up.  The totals go back to the blocks that asked, where
 every n-gram of every document finds its count, and the logarithms are summed for each document.
 
 N-grams travel as sorted arrays, one for each block and hash partition, so a
-word that stands in every document is one entry a block.  Texts are shuffled
-once; both uses of a block read the same exchange.
+word that stands in every document is one entry a block.  Hashes travel as their
+differences and answers as counts of the other blocks, both compressed.  Texts are
+shuffled once; both uses of a block read the same exchange.
 
 A document is scored as if it weren't in the corpus: its own n-grams are taken
 off the counts.  Otherwise every n-gram would have been seen.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import arrays
 from orderlake.session import shared_dir
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_CHARS = 6_000_000
 _MARK = np.uint64(0x9E3779B97F4A7C15)
@@ -47,6 +48,19 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return out, row
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of the same rank: the high bytes are mostly zero."""
+    ranks = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(ranks.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    n = int.from_bytes(data[:8], "little")
+    ranks = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(ranks.T).view(np.uint64).ravel()
+
+
 def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, counts = np.unique(np.concatenate(grams), return_counts=True)
     keep = found != 0
@@ -67,20 +81,20 @@ def _ask(order: int, bits: int):
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * len(spans), pa.int64()),
             "part": pa.array([p for p, _, _ in spans], pa.int64()),
-            "grams": pa.array([found[a:b].tobytes() for _, a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in spans], pa.binary())})
+            "grams": pa.array([_pack(np.diff(found[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for _, a, b in spans], pa.binary())})
     return run
 
 
 def _add(part: pa.Table) -> pa.Table:
-    """Totals over all blocks, in the order in which each block asked."""
-    grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in part["grams"]]
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in part["counts"]])
+    """Counts of all other blocks, in the order in which each block asked."""
+    grams = [np.cumsum(_unpack(g), dtype=np.uint64) for g in part["grams"]]
+    counts = np.concatenate([_unpack(c) for c in part["counts"]])
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(place, counts)[place].astype(np.uint64)
+    others = np.bincount(place, counts)[place].astype(np.uint64) - counts
     ends = np.cumsum([len(g) for g in grams])
-    return pa.table({"block": part["block"], "part": part["part"], "totals": pa.array(
-        [totals[b - len(g):b].tobytes() for g, b in zip(grams, ends)], pa.binary())})
+    return pa.table({"block": part["block"], "part": part["part"], "others": pa.array(
+        [_pack(others[b - len(g):b]) for g, b in zip(grams, ends)], pa.binary())})
 
 
 def _score(order: int):
@@ -90,9 +104,9 @@ def _score(order: int):
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
                              "log_sum": pa.array([], pa.float64()), "n_single": pa.array([], pa.int64())})
         grams, row = _ngrams(arrays.texts(block["text"]), order)
-        found, _ = _distinct(grams)
+        found, counts = _distinct(grams)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(t.as_buffer(), np.uint64) for t in answers["totals"])])
+        totals = counts.astype(np.uint64) + np.concatenate([np.empty(0, np.uint64), *map(_unpack, answers["others"])])
         elsewhere = []
         for runs in grams:
             _, place, own = np.unique(arrays.mix(runs + row.astype(np.uint64) * _MARK), return_inverse=True, return_counts=True)
@@ -128,7 +142,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         F.col("doc_id").cast("long"), "text",
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block")).repartition("block")
     asked = dealt.groupBy("block").applyInArrow(_ask(order, bits), "block long, part long, grams binary, counts binary")
-    totals = asked.groupBy("part").applyInArrow(_add, "block long, part long, totals binary")
+    totals = asked.groupBy("part").applyInArrow(_add, "block long, part long, others binary")
     sums = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         _score(order), "doc_id long, n_words long, log_sum double, n_single long").checkpoint()
     words = sums.agg(F.sum("n_words")).first()[0] or 1
@@ -138,5 +152,5 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document's words are, given the bigrams of all other documents."""
+    """How likely each document's words are, given the trigrams of all other documents."""
     return backoff_scores(spark.read.parquet(f"{folder}/documents.parquet"))
