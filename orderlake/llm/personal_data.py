@@ -3,7 +3,7 @@
 Numbers and dates that pass validation are permuted by a keyed Feistel network
 within their own format: a card number becomes another valid card number, a
 phone number another one with its country code and punctuation, a date another date of the same
-28 years.  Addresses of mail boxes and secrets become keyed digests.  The same
+28 years, an account number (IBAN) another valid one of its country.  Addresses of mail boxes and secrets become keyed digests.  The same
 value always gets the same pseudonym, so it stays linked across documents, and
 nobody without the key can tell which value it was.
 
@@ -21,11 +21,19 @@ KEY_SETTING = "orderlake.pseudonym.key"
 ROUNDS = 8
 
 _SECRET_NAME = r"(?:password|passwd|pwd|secret|token|api[_-]?key)"
+# Length of an IBAN by country.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?i:" + _SECRET_NAME + r"""["']?\s{0,3}[=:]\s{0,3}["']?(?=[^\s"',;]{0,200}[0-9])[^\s"',;]{8,})""",
     "cloud_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
     "hex_key": r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,}(?![A-Za-z0-9])",
+    "iban": r"(?<![0-9A-Za-z])(?:" + "|".join(
+        f"(?:{names})[0-9]{{2}}(?: ?[0-9A-Z]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items()) + r")(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?!\.?[0-9])",
     "date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,12}(?:[ .-][0-9]{2,4}){0,4}(?![0-9])"
@@ -38,6 +46,8 @@ ANY = "|".join(PATTERNS.values())
 # 28 years from 1901 on always have 10,227 days, which is 21 x 487.
 _FIRST_DAY, _SPAN, _LEFT_DAYS, _RIGHT_DAYS = "1901-01-01", 10_227, 21, 487
 _DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
+# Of these days, 6,195 have a number over 12 in their month: 105 x 59.
+_LATE_LEFT, _LATE_RIGHT = 105, 59
 
 
 def _digest(key: Column, *parts: Column) -> Column:
@@ -95,6 +105,25 @@ def _card(found: Column, key: Column) -> Column:
     return F.when(_valid_card(digits), _refill(found, valid)).otherwise(found)
 
 
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits, which make the number 1 modulo 97 with letters read as 10 to 35."""
+    left = F.aggregate(
+        F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("."), F.lit(0)), F.lit(0).cast("long"),
+        lambda rest, c: F.when(c < "A", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97)
+    return F.lpad((98 - left).cast("string"), 2, "0")
+
+
+def _iban(found: Column, key: Column) -> Column:
+    """The digits after the check number are permuted; country and letters stay."""
+    plain = F.regexp_replace(found, " ", "")
+    country, account = F.substring(plain, 1, 2), F.substring(plain, 5, 40)
+    digits = _digits(account)
+    made = F.transform(F.array(permute_digits(digits, key, "iban")), lambda m: F.transform(
+        F.array(_refill(account, m)), lambda a: _refill(found, F.concat(_iban_check(country, a), m)))[0])[0]
+    valid = (F.length(digits) > 1) & (_iban_check(country, account) == F.substring(plain, 3, 2))
+    return F.when(valid, made).otherwise(found)
+
+
 def _phone(found: Column, key: Column) -> Column:
     country = F.regexp_extract(found, r"^\+([0-9]{1,3})[^0-9]", 1)
     own = F.substring(_digits(found), F.length(country) + 1, F.lit(40))
@@ -119,7 +148,28 @@ def _date(found: Column, key: Column) -> Column:
         days = (day - inside + moved["l"] * _RIGHT_DAYS + moved["r"]).cast("int")
         out = F.when(found.contains(mark) & day.between(0, 7 * _SPAN - 1),
                      F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), days), form)).otherwise(out)
-    return out
+    day_first = F.try_to_timestamp(found, F.lit(_DATE_FORMATS["/"])).isNotNull()
+    return F.when(found.contains("/") & ~day_first, _month_first(found, key)).otherwise(out)
+
+
+def _month_first(found: Column, key: Column) -> Column:
+    """A date whose second number is over 12 becomes another such date, so it can't be read day first either."""
+    form, first = "MM/dd/yyyy", F.lit(_FIRST_DAY).cast("date")
+    date = F.try_to_timestamp(found, F.lit(form)).cast("date")
+    day = F.datediff(date, first)
+    month = F.pmod(F.year(date) - int(_FIRST_DAY[:4]), F.lit(28)) * 12 + F.month(date)
+    place = F.pmod(day, F.lit(_SPAN)) - 12 * month  # among the days over 12
+    moved = feistel(F.floor(place / _LATE_RIGHT), place % _LATE_RIGHT, F.lit(_LATE_LEFT), F.lit(_LATE_RIGHT), key, "month first")
+
+    def nth(place: Column) -> Column:
+        """The day of the 28 years at a place: the last month that begins by then is near the average."""
+        near = F.floor(place * 336 / (_LATE_LEFT * _LATE_RIGHT)).cast("int")
+        return F.array_max(F.transform(F.sequence(near - 2, near + 2), lambda m: F.when(
+            F.datediff(F.add_months(first, m), first) - 12 * m <= place, place + 12 * (m + 1))))
+
+    inside = F.transform(F.array(moved), lambda x: nth(x["l"] * _LATE_RIGHT + x["r"]))[0]
+    days = (day - F.pmod(day, F.lit(_SPAN)) + inside).cast("int")
+    return F.when(day.between(0, 7 * _SPAN - 1), F.date_format(F.date_add(first, days), form)).otherwise(found)
 
 
 def _secret(found: Column, key: Column) -> Column:
@@ -138,6 +188,7 @@ def pseudonym(found: Column, key: Column) -> Column:
     return (F.when(whole("email"), F.concat(
                 F.lit("u"), F.substring(_digest(key, F.lit("email"), F.lower(found)), 1, 16), F.lit("@example.org")))
             .when(whole("secret") | whole("cloud_key") | whole("hex_key"), _secret(found, key))
+            .when(whole("iban"), _iban(found, key))
             .when(whole("ip"), _ip(found, key))
             .when(whole("date"), _date(found, key))
             .when(whole("card"), _card(found, key))
