@@ -127,7 +127,8 @@ def _pieces(width: int, shards: int, group: int):
         salt = np.zeros(len(code), np.int64)
         for i in np.flatnonzero((parts > 1) & first):  # by content, so that equal stretches meet
             salt[i] = zlib.crc32(pieces.dictionary[int(code[i])].as_buffer()) % parts[i]
-        shard = arrays.mix(anchor.view(np.uint64) + salt.astype(np.uint64) * _FACTORS[1]) % np.uint64(shards)
+        # What is known to repeat goes anywhere.
+        shard = arrays.mix(np.where(first, anchor + salt, start).view(np.uint64)) % np.uint64(shards)
         return pa.table({
             "shard": pa.array(shard.astype(np.int64)), "block": pa.array(np.full(len(code), block["block"][0].as_py()), pa.int64()),
             "at": pa.array(start), "windows": pa.array(windows), "copies": pa.array(copies), "anchor": pa.array(anchor),
@@ -153,12 +154,14 @@ def _repeats(width: int, shards: int):
         copies = np.bincount(code, sent["copies"].to_numpy(), n).astype(np.int64)
         windows, anchor, split = (sent[c].to_numpy()[first] for c in ("windows", "anchor", "split"))
 
-        # Windows of all stretches one after another; those of a lone stretch are repeated if the stretch is.
+        # Windows of all stretches one after another; those of a repeated stretch are repeated.  The others are looked
+        # for in the stretches of the same gram.
         begin = np.cumsum(windows) - windows
         owner = np.repeat(np.arange(n), windows)
         repeated = copies[owner] > 1
         _, place, alike = np.unique(anchor, return_inverse=True, return_counts=True)
-        sort = np.flatnonzero((alike[place] > 1) | split)
+        single = np.bincount(place, copies == 1) > 0
+        sort = np.flatnonzero((alike[place] > 1) & single[place] | split)
         hashes = np.empty(0, np.uint64), np.empty(0, np.int64)
         if len(sort):
             texts = pieces.dictionary.take(pa.array(sort))
@@ -208,20 +211,20 @@ def _repeats(width: int, shards: int):
         cuts = np.flatnonzero(np.append(True, route[1:] != route[:-1])) if len(route) else route
         lists = [pa.ListArray.from_arrays(pa.array(np.append(cuts, len(route)), pa.int32()), pa.array(v[order], pa.int64()))
                  for v in (values.view(np.int64), blocks, places)]
-        empty = lambda t, count: pa.nulls(count, t)
+        none = pa.ListArray.from_arrays(pa.array(np.zeros(len(marks) + 1), pa.int32()), pa.array([], pa.int64()))
         return pa.concat_tables([
             pa.table({"route": marks["block"], **{c: marks[c] for c in marks.column_names},
-                      **{c: empty(pa.list_(pa.int64()), len(marks)) for c in ("hashes", "blocks", "places")}}),
+                      "hashes": none, "blocks": none, "places": none}),
             pa.table({"route": pa.array(-1 - route[cuts], pa.int64()),
-                      **{c: empty(pa.int64(), len(cuts)) for c in ("block", "at", "windows")},
+                      **{c: pa.nulls(len(cuts), pa.int64()) for c in ("block", "at", "windows")},
                       "hashes": lists[0], "blocks": lists[1], "places": lists[2]})])
     return run
 
 
 def _merge(found: pa.Table) -> pa.Table:
     """Marks as they come; and the windows whose hash stands in the sorted hashes of several shards."""
-    marks = found.filter(pc.is_null(found["hashes"])).select(["block", "at", "windows"])
-    lists = found.filter(pc.is_valid(found["hashes"]))
+    marks = found.filter(pc.is_valid(found["block"])).select(["block", "at", "windows"])
+    lists = found.filter(pc.is_null(found["block"]))
     if not lists.num_rows:
         return marks
     flat = {c: lists[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "blocks", "places")}
