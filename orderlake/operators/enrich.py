@@ -14,8 +14,7 @@ def with_products(df: DataFrame, products: DataFrame, key: str = "productId",
                   columns: tuple[str, ...] = ("item_id", "item_name", "item_unit_price")) -> DataFrame:
     """Left join on ``key = item_id`` exactly; unknown products give nulls.
 
-    Both key columns are kept.  The product side is broadcast when its size
-    check passes.
+    Both key columns are kept.  Spark broadcasts the products if they are small.
     """
     p = dims.unique(products.select(*dict.fromkeys(("item_id",) + columns)), "item_id")
     return df.join(p, df[key] == p["item_id"], "left")
@@ -82,9 +81,11 @@ def with_location(df: DataFrame, resolved: DataFrame, address: str = "shippingAd
 
     The resolved table grows with the number of distinct addresses; where it is
     too large to broadcast, the join shuffles and adaptive execution splits a
-    hot address.
+    hot address.  A null address has no place: all three columns are 'Unknown'.
     """
-    return df.join(resolved, address, "left")
+    joined = df.join(resolved, address, "left")
+    return joined.withColumns({c: F.when(F.col(address).isNull(), F.lit("Unknown")).otherwise(F.col(c))
+                               for c in ("city", "postal_code", "country")})
 
 
 def with_customers(df: DataFrame, customers: DataFrame, key: str = "customerId") -> DataFrame:

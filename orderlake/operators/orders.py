@@ -89,6 +89,13 @@ def known_orders(bronze: DataFrame, *fields: str) -> DataFrame:
     return order_grain(bronze, *fields).filter(F.col("orderId").isNotNull())
 
 
+def timed_orders(bronze: DataFrame, *fields: str) -> DataFrame:
+    """Orders of known customers with a valid time: orderId, customerId, order_time and ``fields``."""
+    o = known_orders(bronze, "customerId", "orderDate", *fields).withColumn("order_time", order_time("orderDate"))
+    return o.filter("customerId is not null and order_time is not null").select(
+        "orderId", "customerId", "order_time", *fields)
+
+
 def batch_rows(df: DataFrame, batch_id: str) -> DataFrame:
     """The rows of one lineage batch (pushed down to the scan as a filter)."""
     return df.filter(F.col("batch_id") == F.lit(batch_id))

@@ -29,6 +29,12 @@ def fraud_velocity_orders(spark: SparkSession, folder: str) -> DataFrame:
     return fraud.velocity_alerts(Tables(spark, folder).bronze_orders, "order")
 
 
+def fraud_bursts(spark: SparkSession, folder: str, limit: int = fraud.MAX_ROWS_PER_HOUR, minutes: int = 60) -> DataFrame:
+    """Orders in a burst of more than ``limit`` by one customer within any ``minutes``."""
+    return fraud.bursts(orders.timed_orders(Tables(spark, folder).bronze_orders), limit, minutes).select(
+        "orderId", "customerId", "order_time", "n_orders")
+
+
 def fraud_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged customers per day and hour of the velocity rule."""
     return fraud.suspects_by_hour(fraud.velocity_alerts(Tables(spark, folder).bronze_orders))
@@ -124,6 +130,19 @@ FRAUD_VELOCITY_SQL = f"WITH {_VELOCITY} SELECT * FROM alerts"
 FRAUD_VELOCITY_ORDERS_SQL = FRAUD_VELOCITY_SQL.replace(
     "coalesce(len(parsedValue.items), 0) AS n", "CASE WHEN len(parsedValue.items) > 0 THEN 1 ELSE 0 END AS n")
 
+FRAUD_BURSTS_SQL = f"""
+WITH {sql.FIRST_COPIES}, {sql.TIMED_ORDERS},
+begun AS (
+  SELECT a.customerId, a.order_time, count(*) AS n
+  FROM (SELECT DISTINCT customerId, order_time FROM o) a
+  JOIN o b ON a.customerId = b.customerId AND b.order_time >= a.order_time AND b.order_time < a.order_time + INTERVAL 1 HOUR
+  GROUP BY ALL HAVING count(*) > 6
+)
+SELECT o.orderId, o.customerId, o.order_time, max(n) AS n_orders
+FROM o JOIN begun b ON o.customerId = b.customerId AND o.order_time >= b.order_time AND o.order_time < b.order_time + INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
 FRAUD_BY_HOUR_SQL = f"""
 WITH {_VELOCITY}
 SELECT strftime(window_start, '%Y-%m-%d') AS window_day, strftime(window_start, '%H:%M:%S') AS window_hour,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import exact_sum, order_time, usd_rate
-from orderlake.operators import asof, enrich, orders
+from orderlake.operators import asof, enrich, orders, resubmissions
 from orderlake.plans import sql
 from orderlake.sources.tables import Tables
 
@@ -72,6 +72,11 @@ def order_total_check(spark: SparkSession, folder: str, tolerance: float = 0.1)
         F.when(F.col("reason") == "mismatch", priced).alias("items_usd"), "reason")
 
 
+def resubmitted_orders(spark: SparkSession, folder: str, gap: str = resubmissions.GAP) -> DataFrame:
+    """Orders that repeat the same customer's basket within ``gap``, with the order that they repeat."""
+    return resubmissions.resubmissions(orders.timed_orders(Tables(spark, folder).bronze_orders, "items"), gap)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per pair of products, and how far they exceed chance (``lift``; 1 is chance).
 
@@ -152,3 +157,13 @@ FROM k a JOIN k b ON a.orderId = b.orderId AND a.product < b.product
 JOIN p pa ON pa.product = a.product JOIN p pb ON pb.product = b.product
 GROUP BY 1, 2
 """
+
+RESUBMITTED_ORDERS_SQL = f"""
+WITH {sql.FIRST_COPIES}, {sql.TIMED_ORDERS},
+b AS (SELECT orderId, customerId, order_time, list_sort(items) AS basket FROM o WHERE len(items) > 0),
+steps AS (SELECT *, order_time - lag(order_time) OVER w AS step FROM b WINDOW w AS (PARTITION BY customerId, basket ORDER BY order_time, orderId)),
+groups AS (SELECT *, count(*) FILTER (step IS NULL OR step > INTERVAL 10 MINUTE) OVER w AS grp FROM steps
+  WINDOW w AS (PARTITION BY customerId, basket ORDER BY order_time, orderId ROWS UNBOUNDED PRECEDING)),
+named AS (SELECT *, first_value(orderId) OVER (PARTITION BY customerId, basket, grp ORDER BY order_time, orderId) AS original_id FROM groups)
+SELECT orderId, customerId, order_time, original_id FROM named WHERE orderId <> original_id
+"""

@@ -42,6 +42,15 @@ first_copies AS (
     FROM bronze_orders b) WHERE _rn = 1
 )"""
 
+# Orders of known customers with a valid time; needs ``first_copies``.
+TIMED_ORDERS = f"""
+o AS (
+  SELECT parsedValue.orderId AS orderId, parsedValue.customerId AS customerId,
+    {order_time('parsedValue.orderDate')} AS order_time, parsedValue.items AS items
+  FROM first_copies WHERE parsedValue.orderId IS NOT NULL AND parsedValue.customerId IS NOT NULL
+    AND {order_time('parsedValue.orderDate')} IS NOT NULL
+)"""
+
 PLACES = """
 places AS (SELECT address, any_value(display_name) AS display_name FROM place_lookup GROUP BY address)
 """

@@ -41,11 +41,6 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df
 
 
-def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table whose files may carry different (added) columns."""
-    return read(spark, path, schema)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path`` read with ``schema``, or an empty frame when there is none yet."""
     return read(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
@@ -94,24 +89,51 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
 def add_partitions(df: DataFrame, path: str, column: str, writer_id: str, version: int) -> None:
     """Add the partitions of ``df`` that the table lacks; those it has stay as they are.
 
-    Files are written aside and moved in by partition, so a reader or stream sees
-    a partition whole or not at all, and a repeated call gives a stream no new
-    files.  Delta recognises the repeated call by ``writer_id`` and ``version`` instead.
+    Files are written aside, beside the table, and then moved in.  If that stops halfway, the next call with the same
+    ``writer_id`` and ``version`` moves the rest of the same files, so every row is there once, also
+    on object storage, where a folder moves file by file.  A repeated call gives a stream no new
+    files.  Delta recognises the repeated call by itself.
     """
     spark = df.sparkSession
     if table_format(spark) == "delta":
         writer(df, "append").option("txnAppId", writer_id).option("txnVersion", version).partitionBy(column).save(path)
         return
-    aside = f"{path}/_aside-{uuid.uuid4().hex}"  # readers skip names that begin with an underscore
-    writer(df, "overwrite").partitionBy(column).save(aside)
     hadoop = spark._jvm.org.apache.hadoop.fs
-    written = hadoop.Path(aside)
-    fs = written.getFileSystem(spark._jsc.hadoopConfiguration())
-    for part in fs.listStatus(written):
-        target = hadoop.Path(path, part.getPath().getName())
-        if part.isDirectory() and not fs.exists(target) and not fs.rename(part.getPath(), target):
-            raise OSError(f"cannot move {part.getPath()} to {target}")
-    fs.delete(written, True)
+    base = hadoop.Path(f"{path}_aside/{writer_id}-{version}")
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    begun = [a.getPath() for a in (fs.listStatus(base) if fs.exists(base) else [])
+             if fs.exists(hadoop.Path(a.getPath(), "_written")) and not fs.exists(hadoop.Path(a.getPath(), "_moved"))]
+    for aside in begun:
+        _move_partitions(fs, hadoop, aside, path)
+        fs.create(hadoop.Path(aside, "_moved")).close()
+    aside = hadoop.Path(base, uuid.uuid4().hex)
+    writer(df, "overwrite").partitionBy(column).save(aside.toString())
+    for part in fs.listStatus(aside):
+        if part.isDirectory() and fs.exists(hadoop.Path(path, part.getPath().getName())):
+            fs.delete(part.getPath(), True)
+    fs.create(hadoop.Path(aside, "_written")).close()
+    _move_partitions(fs, hadoop, aside, path)
+    fs.delete(aside, True)
+
+
+def _move_partitions(fs, hadoop, aside, path: str) -> None:
+    """Move the files of each partition folder in ``aside`` to the table, unless they are there."""
+    for part in fs.listStatus(aside):
+        if part.isDirectory():
+            target = hadoop.Path(path, part.getPath().getName())
+            if not fs.exists(target):
+                fs.mkdirs(target.getParent())
+                _rename(fs, part.getPath(), target)
+                continue
+            for file in fs.listStatus(part.getPath()):
+                moved = hadoop.Path(target, file.getPath().getName())
+                if not fs.exists(moved):
+                    _rename(fs, file.getPath(), moved)
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -233,7 +233,7 @@ def start_ingest(records: DataFrame, registry: wire.Registry, bronze_path: str,
     micro-batch id.  A replayed micro-batch adds only the partitions that are
     missing, so streams that follow the table don't meet its rows again.
     Undecodable records go to ``rejects_path`` (or fail the batch when no
-    rejects table is given).
+    rejects table is given).  Ingests with an id of their own can share both tables.
     """
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
@@ -247,7 +247,8 @@ def start_ingest(records: DataFrame, registry: wire.Registry, bronze_path: str,
             else:
                 sinks.overwrite_partitions(
                     bad.select("topic", "partition", "offset", "reason", "value_length",
-                               F.lit(epoch_id).cast("bigint").alias("_epoch")), rejects_path, ("_epoch",))
+                               F.lit(ingest_id).alias("_ingest"), F.lit(epoch_id).cast("bigint").alias("_epoch")),
+                    rejects_path, ("_ingest", "_epoch"))
             good = decoded.filter(F.col("reason").isNull())
             out = good.select(batch_id_for(ingest_id, epoch_id, F.col("schema_id")).alias("batch_id"),
                               "topic", "partition", "offset", "timestamp", "timestampType",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import wire
 from orderlake.plans import analytics, fraud, refine
+from orderlake.sources import sinks
 from orderlake.sources.tables import Tables
 from orderlake.streaming import io, jobs
 from tests.oracle import spark_rows
@@ -199,6 +200,42 @@ def test_replayed_ingest_is_not_counted_again(spark, sf0001, tmp_path):
     assert not [n for n in os.listdir(f"{lake}/bronze_orders.parquet") if n.startswith("_aside")]
 
 
+def test_ingests_share_the_rejects_table(spark, sf0001, tmp_path):
+    registry = wire.Registry(Tables(spark, sf0001).schema_registry)
+    counted = []
+    for name in ("one", "two"):  # each starts from its own checkpoint
+        io.run_to_end(jobs.start_ingest(io.records_stream(spark, sf0001), registry, f"{tmp_path}/bronze", f"{tmp_path}/ck/{name}",
+                                        name, rejects_path=f"{tmp_path}/rejects", trigger=ONCE))
+        counted.append([spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("bronze", "rejects")])
+    assert counted[1] == [2 * n for n in counted[0]] and all(counted[0])
+
+
+def test_half_moved_batch_is_completed(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = spark.range(400).selectExpr("id", "id % 4 as part").repartition(3)
+    done = []
+
+    def stop_halfway(fs, source, target):
+        """As object storage moves a folder: file by file."""
+        files = [f.getPath() for f in fs.listStatus(source)] if fs.getFileStatus(source).isDirectory() else []
+        if len(done) == 2 and files:
+            fs.mkdirs(target)
+            fs.rename(files[0], spark._jvm.org.apache.hadoop.fs.Path(
+                target, files[0].getName()))
+            raise OSError("simulated crash while a folder is moved")
+        done.append(target)
+        assert fs.rename(source, target)
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(sinks, "_rename", stop_halfway)
+        sinks.add_partitions(rows, path, "part", "test", 0)
+    assert 0 < spark.read.parquet(path).count() < 400
+    for _ in range(2):
+        sinks.add_partitions(rows, path, "part", "test", 0)
+        stored = spark.read.parquet(path)
+        assert stored.count() == stored.select("id").distinct().count() == 400
+
+
 def test_update_log_compaction_between_triggers(spark, tmp_path):
     log = str(tmp_path / "log")
     write = io.upsert_log(log)
