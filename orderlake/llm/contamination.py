@@ -64,12 +64,44 @@ def _grams(points: np.ndarray) -> np.ndarray:
     return runs * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _occurs(item: list[int], text: list[int], budget: int) -> bool:
+    """Whether some stretch of ``text`` is within ``budget`` edits of ``item``.
+
+    Myers' method: a column of the table of edits is one number with a bit for each character of the item.
+    """
+    places: dict[int, int] = {}
+    for i, point in enumerate(item):
+        places[point] = places.get(point, 0) | 1 << i
+    every, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    more, fewer, edits = every, 0, len(item)
+    for left, point in zip(range(len(text) - 1, -1, -1), text):
+        same = places.get(point, 0)
+        down = same | fewer
+        across = (same & more) + more ^ more | same
+        rises, falls = fewer | every & ~(across | more), more & across
+        if falls & last:
+            edits -= 1
+            if edits <= budget:
+                return True
+        elif rises & last:
+            edits += 1
+        if edits - left > budget:
+            return False
+        rises <<= 1
+        more = every & (falls << 1 | ~(down | rises))
+        fewer = every & rises & down
+    return False
+
+
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
     """Fewest edits that make ``item`` of a stretch of ``text``, with its start and stop; None if over ``budget``.
 
     Only diagonals (text position less item position) from ``low`` to ``high`` count.
-    Each cell holds edits and start as one number, so a minimum keeps both.
+    Each cell holds edits and start as one number, so a minimum keeps both.  Most candidates are far off, and a
+    test that only counts edits turns them away.
     """
+    if not _occurs(item.tolist(), text[max(low, 0):max(high + len(item), 0)].tolist(), budget):
+        return None
     diagonals = np.arange(low, high + 1)
     padded = np.full(len(item) + len(diagonals), 0xFFFFFFFF, np.uint32)
     a, b = max(low, 0), min(low + len(padded), len(text))
@@ -233,7 +265,7 @@ def with_passages(docs: DataFrame, items: DataFrame, name: str = "passages", edi
     usable = items.select(F.col("item_id").cast("long"), _core().alias("text")).filter(F.length("text") > 0).distinct()
     size = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // block_chars)
-    out = docs.withColumn(name, F.array().cast(_PASSAGE))
+    out = docs.drop(name).withColumn(name, F.array().cast(_PASSAGE))  # the last column, also if there was one
     for block in range(blocks):
         own = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         out = _search_block(out, docs.sparkSession.sparkContext.broadcast(
