@@ -7,7 +7,8 @@ every n-gram of every document finds its count, and the logarithms are summed fo
 
 N-grams travel as sorted arrays, one for each block and hash partition, so a
 word that stands in every document is one entry a block.  Hashes travel as their
-differences and answers as counts of the other blocks, both compressed.  Texts are
+differences and answers as counts of the other blocks, both compressed.  A hash has as many bits as keep
+chance matches to one n-gram in ``1 << SPARE_BITS``, whatever the size of the corpus.  Texts are
 shuffled once; both uses of a block read the same exchange.
 
 A document is scored as if it weren't in the corpus: its own n-grams are taken
@@ -27,11 +28,12 @@ from orderlake.session import shared_dir
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_CHARS = 6_000_000
+SPARE_BITS = 22
 _MARK = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length up to ``order``, the hash of the n-gram that ends at each word, and each word's row.
+def _ngrams(texts: pa.Array, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length up to ``order``, the ``bits`` high bits of the hash of the n-gram that ends at each word, and each word's row.
 
     It is 0 where a text has too few words before.
     """
@@ -45,7 +47,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         runs = np.append(np.uint64(0), arrays.mix(runs[:-1] * _MARK + words[1:])) if len(words) else words
         runs[place < n - 1] = 0
         out.append(runs)
-    return out, row
+    return [runs >> np.uint64(64 - bits) << np.uint64(64 - bits) for runs in out], row
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -73,9 +75,9 @@ def _cuts(found: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
 
 
-def _ask(order: int, bits: int):
+def _ask(order: int, width: int, bits: int):
     def run(block: pa.Table) -> pa.Table:
-        found, counts = _distinct(_ngrams(arrays.texts(block["text"]), order)[0])
+        found, counts = _distinct(_ngrams(arrays.texts(block["text"]), order, width)[0])
         cuts = _cuts(found, bits)
         spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pa.table({
@@ -97,13 +99,13 @@ def _add(part: pa.Table) -> pa.Table:
         [_pack(others[b - len(g):b]) for g, b in zip(grams, ends)], pa.binary())})
 
 
-def _score(order: int):
+def _score(order: int, width: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = block.num_rows
         if not rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
                              "log_sum": pa.array([], pa.float64()), "n_single": pa.array([], pa.int64())})
-        grams, row = _ngrams(arrays.texts(block["text"]), order)
+        grams, row = _ngrams(arrays.texts(block["text"]), order, width)
         found, counts = _distinct(grams)
         answers = answers.sort_by("part")
         totals = counts.astype(np.uint64) + np.concatenate([np.empty(0, np.uint64), *map(_unpack, answers["others"])])
@@ -137,14 +139,15 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     shared_dir(docs.sparkSession)
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
+    width = min(64, (order * chars).bit_length() + SPARE_BITS)
     bits = max(blocks - 1, 0).bit_length()  # as many hash partitions as blocks, so both stay of one size
     dealt = docs.select(
         F.col("doc_id").cast("long"), "text",
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block")).repartition("block")
-    asked = dealt.groupBy("block").applyInArrow(_ask(order, bits), "block long, part long, grams binary, counts binary")
+    asked = dealt.groupBy("block").applyInArrow(_ask(order, width, bits), "block long, part long, grams binary, counts binary")
     totals = asked.groupBy("part").applyInArrow(_add, "block long, part long, others binary")
     sums = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _score(order), "doc_id long, n_words long, log_sum double, n_single long").checkpoint()
+        _score(order, width), "doc_id long, n_words long, log_sum double, n_single long").checkpoint()
     words = sums.agg(F.sum("n_words")).first()[0] or 1
     log_score = F.col("log_sum") - F.col("n_single") * float(np.log(max(words, 1)))
     return sums.select("doc_id", "n_words", log_score.alias("log_score"),
