@@ -81,18 +81,16 @@ def fit(docs: DataFrame, usable: Column | None = None, fit_docs: int = FIT_DOCS,
         landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel | None:
     """Learn from the rows of ``docs`` (doc_id, text, lang) that have a language and are ``usable``.
 
-    None if there are no such rows.
+    None if there are no such rows.  Of more than ``MAX_LANGUAGES`` languages, the most frequent ones are learned.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     known = known if usable is None else known.filter(usable)
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(
+        F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
     if not counts:
         return None
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values; it should name languages")
-    share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, fit_docs / len(counts) / n).otherwise(share)
+    shares = {lang: fit_docs / len(counts) / n for lang, n in counts.items()}
+    share = F.coalesce(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")], F.lit(0.0))
     few = F.col("lang").isin([lang for lang, n in counts.items() if n <= 20])
     drawn = known.filter(few | (folds.spread() < share)).select("lang", "text").mapInArrow(
         _profiles, "lang string, bits binary").collect()
@@ -154,16 +152,21 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: tuple[str, ...]
     return docs.select(*read).mapInArrow(run, schema)
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
+def keep_languages(docs: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
     """``docs`` without the rows whose text has no language: null texts and texts without a letter.
 
-    Where no row names its language there is nothing to learn from, and every text with a letter stays.
+    Where ``lang`` is null it becomes the predicted language.  With ``languages``, only texts that are predicted to be
+    in one of them stay.  Where no row names its language there is nothing to learn from; then every text with a letter
+    stays as it is.
     """
     names = ("__language", "__score")
     model = fit(docs, F.col("lang") != UNDETERMINED)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model, tuple(docs.columns), names).filter(F.col(names[0]) != UNDETERMINED).drop(*names)
+    found = identify(docs, model, tuple(docs.columns), names).filter(F.col(names[0]) != UNDETERMINED)
+    if languages is not None:
+        found = found.filter(F.col(names[0]).isin(*languages))
+    return found.withColumn("lang", F.coalesce("lang", names[0])).drop(*names)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

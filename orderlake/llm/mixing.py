@@ -81,7 +81,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), size_of_m
     ahead = Window.partitionBy("source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     shares = buckets.withColumn("__ahead", F.coalesce(F.sum("words").over(ahead), F.lit(0))).join(
         plan.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source"))).select(
-        F.col("source").alias("__source"), F.col("__bucket").alias("__b"), "source_size", "target", "__whole",
+        F.col("source").alias("__source"), F.col("__bucket").alias("__b"), F.col("source_size").alias("__source_size"),
+        F.col("target").alias("__target"), "__whole",
         (F.col("__rest") - F.col("__ahead")).alias("__left")).checkpoint()
 
     within = Window.partitionBy("source", "__bucket").orderBy("__place", "__size", "doc_id").rowsBetween(
@@ -91,8 +92,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), size_of_m
     joined = placed.join(shares, F.col("source").eqNullSafe(F.col("__source")) & (F.col("__bucket") == F.col("__b")))
     return joined.select(
         *(F.col(c) for c in (docs.columns if keep_columns else ["doc_id"]) if c not in names.values()),
-        F.col("__size").alias(names["size"]), F.col("source_size").alias(names["source_size"]),
-        F.col("target").alias(names["target"]),
+        F.col("__size").alias(names["size"]), F.col("__source_size").alias(names["source_size"]),
+        F.col("__target").alias(names["target"]),
         (F.col("__whole") * F.col("__size") + part).cast("long").alias(names["taken"]))
 
 

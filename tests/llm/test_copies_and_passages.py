@@ -94,6 +94,28 @@ def test_passages(spark):
     assert contamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
+def test_edit_counts_equal_full_table():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        item, text = rng.integers(0, 4, rng.integers(1, 40)).tolist(), rng.integers(0, 4, rng.integers(0, 60)).tolist()
+        row = list(range(len(item) + 1))
+        least = row[-1]
+        for point in text:
+            new = [0]
+            for i, own in enumerate(item):
+                new.append(min(row[i] + (own != point), row[i + 1] + 1, new[i] + 1))
+            row, least = new, min(least, new[-1])
+        if least < len(item):
+            assert contamination._occurs(item, text, least) and (not least or not contamination._occurs(item, text, least - 1))
+
+
+def test_passages_column_is_replaced(spark):
+    docs = spark.createDataFrame([("old", 1, "some text here")], "passages string, doc_id long, text string")
+    items = spark.createDataFrame([(5, "text here")], "item_id long, text string")
+    found = contamination.with_passages(docs, items)
+    assert found.columns == ["doc_id", "text", "passages"] and found.first().passages[0].item_id == 5
+
+
 def test_quoted_parts_of_items():
     long, other = words(60, 200), " ".join(words(61, 300))
     unbroken = "".join(words(62, 60))
