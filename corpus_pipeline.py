@@ -14,8 +14,8 @@ from orderlake.session import run_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are written in some language."""
-    return language_id.drop_undetermined(docs)
+    """Documents that are written in some language, which is named where it wasn't."""
+    return language_id.keep_languages(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
