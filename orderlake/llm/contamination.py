@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,7 @@ def _occurs(item: list[int], text: list[int], budget: int) -> bool:
         places[point] = places.get(point, 0) | 1 << i
     every, last = (1 << len(item)) - 1, 1 << len(item) - 1
     more, fewer, edits = every, 0, len(item)
-    for left, point in zip(range(len(text) - 1, -1, -1), text):
-        same = places.get(point, 0)
+    for same in map(places.get, text, repeat(0)):
         down = same | fewer
         across = (same & more) + more ^ more | same
         rises, falls = fewer | every & ~(across | more), more & across
@@ -85,8 +85,6 @@ def _occurs(item: list[int], text: list[int], budget: int) -> bool:
                 return True
         elif rises & last:
             edits += 1
-        if edits - left > budget:
-            return False
         rises <<= 1
         more = every & (falls << 1 | ~(down | rises))
         fewer = every & rises & down

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import normalized_address, order_time
-from orderlake.operators import enrich, fraud, graph, orders
+from orderlake.operators import addresses, enrich, fraud, graph, orders
 from orderlake.plans import sql
 from orderlake.sources import sinks
 from orderlake.session import run_dir, shared_dir
 from orderlake.sources.tables import Tables
 
 RING_MIN_DELIVERIES = 3
+ALERT_DAYS = 30
+STORED_ALERTS = "customerId string, window_start timestamp, count bigint, run string"
 
 
 def fraud_velocity(spark: SparkSession, folder: str, alerts_path: str | None = None) -> DataFrame:
@@ -65,6 +69,53 @@ def address_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return fraud.address_mismatch(o, t.customers)
 
 
+def match_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipping address with the home address that it stands for, also if abbreviated or misspelt."""
+    t = Tables(spark, folder)
+    return addresses.match_homes(t.bronze_orders.select(F.col("parsedValue.shippingAddress").alias("shippingAddress")), t.customers)
+
+
+def store_alerts(bronze: DataFrame, moment: datetime, path: str, days: int = ALERT_DAYS) -> None:
+    """Store the velocity alerts that a run at ``moment`` raises, in a partition of their own.
+
+    The run sees the rows up to then, and reports hours that began in the last ``days``.
+    """
+    seen = bronze.filter(F.col("timestamp") <= F.lit(moment))
+    rows = fraud.velocity_rows(seen).filter(F.col("orderDateTime") > F.lit(moment - timedelta(days=days)))
+    alerts = fraud.velocity(rows).filter(F.col("window_start") > F.lit(moment - timedelta(days=days)))
+    sinks.overwrite_partitions(alerts.select("customerId", "window_start", "count", F.lit(_run_name(moment)).alias("run")),
+                               path, ("run",))
+
+
+def _run_name(moment: datetime) -> str:
+    return f"at {moment.astimezone(timezone.utc):%Y-%m-%dT%H%M%S.%f}"
+
+
+def changed_alerts(spark: SparkSession, path: str, before: datetime, now: datetime) -> DataFrame:
+    """Stored alerts of two runs that differ: 'new', 'changed' (another count) or 'cleared'."""
+    stored = sinks.read(spark, path, STORED_ALERTS)
+    one, two = (stored.filter(F.col("run") == _run_name(m)).select(
+        F.col("customerId").alias(f"c{i}"), F.col("window_start").alias(f"w{i}"), F.col("count").alias(name))
+        for i, m, name in ((0, before, "count_before"), (1, now, "count_now")))
+    both = one.join(two, F.col("c0").eqNullSafe(F.col("c1")) & (F.col("w0") == F.col("w1")), "full")
+    change = F.when(F.col("count_before").isNull(), "new").when(F.col("count_now").isNull(), "cleared").when(
+        F.col("count_before") != F.col("count_now"), "changed")
+    return both.select(F.coalesce("c0", "c1").alias("customerId"), F.coalesce("w0", "w1").alias("window_start"),
+                       change.alias("change"), "count_before", "count_now").filter("change is not null")
+
+
+def alert_changes(spark: SparkSession, folder: str, path: str | None = None, days: int = 7) -> DataFrame:
+    """What is new, changed or cleared among the fraud alerts since the run ``days`` before the latest record."""
+    bronze = Tables(spark, folder).bronze_orders
+    path = path or f"{run_dir(spark, 'alert_runs')}/alerts"
+    latest = bronze.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    now = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=latest or 0)
+    before = now - timedelta(days=days)
+    for moment in (before, now):
+        store_alerts(bronze, moment, path)
+    return changed_alerts(spark, path, before, now)
+
+
 def alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fraud rule: rows flagged and whether the alert fires."""
     parts = [
@@ -130,6 +181,21 @@ FRAUD_VELOCITY_SQL = f"WITH {_VELOCITY} SELECT * FROM alerts"
 FRAUD_VELOCITY_ORDERS_SQL = FRAUD_VELOCITY_SQL.replace(
     "coalesce(len(parsedValue.items), 0) AS n", "CASE WHEN len(parsedValue.items) > 0 THEN 1 ELSE 0 END AS n")
 
+ALERT_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT parsedValue.customerId AS c, time_bucket(INTERVAL 1 HOUR, {sql.order_time('parsedValue.orderDate')}) AS w,
+    timestamp AT TIME ZONE 'UTC' AS t, len(parsedValue.items) AS n
+  FROM bronze_orders),
+m AS (SELECT max(t) AS now, max(t) - INTERVAL 168 HOUR AS before FROM v),
+a AS (SELECT c, w, sum(n) FILTER (t <= before) AS old, sum(n) AS new, any_value(now) AS now, any_value(before) AS before
+  FROM v, m WHERE w IS NOT NULL AND n > 0 GROUP BY 1, 2),
+b AS (SELECT c, w, CASE WHEN old > 6 AND w > before - INTERVAL 720 HOUR THEN CAST(old AS BIGINT) END AS count_before,
+  CASE WHEN new > 6 AND w > now - INTERVAL 720 HOUR THEN CAST(new AS BIGINT) END AS count_now FROM a)
+SELECT c AS customerId, w AS window_start,
+  CASE WHEN count_before IS NULL THEN 'new' WHEN count_now IS NULL THEN 'cleared' ELSE 'changed' END AS change, count_before, count_now
+FROM b WHERE count_before IS DISTINCT FROM count_now
+"""
+
 FRAUD_BURSTS_SQL = f"""
 WITH {sql.FIRST_COPIES}, {sql.TIMED_ORDERS},
 begun AS (

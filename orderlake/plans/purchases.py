@@ -72,6 +72,19 @@ def order_total_check(spark: SparkSession, folder: str, tolerance: float = 0.1)
         F.when(F.col("reason") == "mismatch", priced).alias("items_usd"), "reason")
 
 
+def first_product_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product in customers' first orders, how many of these customers order again.
+
+    Of each customer only the first order and the number of orders are kept, in one aggregation.
+    """
+    o = orders.timed_orders(Tables(spark, folder).bronze_orders, "items")
+    customers = o.groupBy("customerId").agg(
+        F.min_by("items", F.struct("order_time", "orderId")).alias("items"), F.count(F.lit(1)).alias("n"))
+    first = customers.select("n", F.explode(F.array_distinct("items.productId")).alias("productId")).filter("productId is not null")
+    found = first.groupBy("productId").agg(F.count(F.lit(1)).alias("n_customers"), F.count_if(F.col("n") > 1).alias("n_returned"))
+    return found.withColumn("retention", F.col("n_returned") / F.col("n_customers"))
+
+
 def resubmitted_orders(spark: SparkSession, folder: str, gap: str = resubmissions.GAP) -> DataFrame:
     """Orders that repeat the same customer's basket within ``gap``, with the order that they repeat."""
     return resubmissions.resubmissions(orders.timed_orders(Tables(spark, folder).bronze_orders, "items"), gap)
@@ -167,3 +180,12 @@ groups AS (SELECT *, count(*) FILTER (step IS NULL OR step > INTERVAL 10 MINUTE)
 named AS (SELECT *, first_value(orderId) OVER (PARTITION BY customerId, basket, grp ORDER BY order_time, orderId) AS original_id FROM groups)
 SELECT orderId, customerId, order_time, original_id FROM named WHERE orderId <> original_id
 """
+
+FIRST_PRODUCT_RETENTION_SQL = f"""
+WITH {sql.FIRST_COPIES}, {sql.TIMED_ORDERS},
+r AS (SELECT *, row_number() OVER (PARTITION BY customerId ORDER BY order_time, orderId) AS nth,
+  count(*) OVER (PARTITION BY customerId) AS n FROM o),
+p AS (SELECT DISTINCT customerId, n, unnest(items).productId AS productId FROM r WHERE nth = 1)
+SELECT productId, count(*) AS n_customers, count(*) FILTER (n > 1) AS n_returned, count(*) FILTER (n > 1) / count(*) AS retention
+FROM p WHERE productId IS NOT NULL GROUP BY 1
+"""
