@@ -27,16 +27,23 @@ _IBAN_COUNTRIES = {
     22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
     25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?i:" + _SECRET_NAME + r"""["']?\s{0,3}[=:]\s{0,3}["']?(?=[^\s"',;]{0,200}[0-9])[^\s"',;]{8,})""",
     "cloud_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "hex_key": r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,}(?![A-Za-z0-9])",
+    # Names of commits aren't secret.
+    "hex_key": r"(?<![A-Za-z0-9])(?<!\b[Cc]ommits?[ :/]{1,2})[0-9a-fA-F]{32,}(?![A-Za-z0-9])",
     "iban": r"(?<![0-9A-Za-z])(?:" + "|".join(
         f"(?:{names})[0-9]{{2}}(?: ?[0-9A-Z]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items()) + r")(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?!\.?[0-9])",
-    "date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9])",
+    "ip6": r"(?<![0-9A-Za-z:.])(?=[a-fA-F:]{0,30}[0-9])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+           r"|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![0-9A-Za-z:])",
+    "date": r"(?<![0-9A-Za-z./])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?:\.[0-9]{1,2}\.|/[0-9]{1,2}/)[0-9]{4})(?![./]?[0-9])"
+            rf"|\b(?:{_MONTHS}) [0-9]{{1,2}}, [0-9]{{4}}(?![0-9])|(?<![0-9])[0-9]{{1,2}} (?:{_MONTHS}) [0-9]{{4}}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,12}(?:[ .-][0-9]{2,4}){0,4}(?![0-9])"
+             r"|(?<![0-9A-Za-z])00[1-9][0-9]{0,2}(?:[ .-][0-9]{2,5}){2,5}(?![0-9])"
+             r"|(?<![0-9A-Za-z])\(0[0-9]{1,4}\) ?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
@@ -45,7 +52,9 @@ ANY = "|".join(PATTERNS.values())
 
 # 28 years from 1901 on always have 10,227 days, which is 21 x 487.
 _FIRST_DAY, _SPAN, _LEFT_DAYS, _RIGHT_DAYS = "1901-01-01", 10_227, 21, 487
-_DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
+_DATE_FORMS = {
+    r"[0-9]{4}-.*": "yyyy-MM-dd", r"[0-9]{2}\.[0-9]{2}\..*": "dd.MM.yyyy", r"[0-9]+\..*": "d.M.yyyy",
+    r"[0-9]{2}/[0-9]{2}/.*": "dd/MM/yyyy", r"[0-9]+/.*": "d/M/yyyy", r"[A-Z].*": "MMMM d, yyyy", r"[0-9]+ .*": "d MMMM yyyy"}
 # Of these days, 6,195 have a number over 12 in their month: 105 x 59.
 _LATE_LEFT, _LATE_RIGHT = 105, 59
 
@@ -125,7 +134,7 @@ def _iban(found: Column, key: Column) -> Column:
 
 
 def _phone(found: Column, key: Column) -> Column:
-    country = F.regexp_extract(found, r"^\+([0-9]{1,3})[^0-9]", 1)
+    country = F.regexp_extract(found, r"^(?:\+|(?=00))((?:00)?[0-9]{1,3})[^0-9]", 1)
     own = F.substring(_digits(found), F.length(country) + 1, F.lit(40))
     return _refill(found, F.concat(country, permute_digits(own, key, "phone")))
 
@@ -138,24 +147,46 @@ def _ip(found: Column, key: Column) -> Column:
                for p in (x["l"], x["r"]) for high in (True, False))))[0]
 
 
+def _ip6(found: Column, key: Column) -> Column:
+    """Each hexadecimal digit becomes one of the address's keyed digest; colons stay."""
+    digest = F.translate(_digest(key, F.lit("ip6"), F.lower(found)), "0", "1")  # no new leading zeros
+    return F.array_join(F.transform(F.split(found, ""), lambda c, i: F.when(c == ":", c).otherwise(
+        F.substring(digest, i + 1, F.lit(1)))), "")
+
+
+def _social(found: Column, key: Column) -> Column:
+    """Another number that can have been given out: areas 001 to 899 without 666, no part all zeros."""
+    area, group, serial = (F.split(found, "-")[i].try_cast("long") for i in range(3))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    place = (area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1
+    moved = feistel(place, serial - 1, F.lit(898 * 99), F.lit(9999), key, "social")
+
+    def written(x: Column) -> Column:
+        new = F.floor(x["l"] / 99)
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), width, "0") for n, width in (
+            (new + F.when(new >= 665, 2).otherwise(1), 3), (x["l"] % 99 + 1, 2), (x["r"] + 1, 4))))
+
+    return F.when(valid, F.transform(F.array(moved), written)[0]).otherwise(found)
+
+
 def _date(found: Column, key: Column) -> Column:
-    out = found
-    for mark, form in _DATE_FORMATS.items():
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
+    first = F.lit(_FIRST_DAY).cast("date")
+    form = F.coalesce(*(F.when(found.rlike(f"^{shape}$"), form) for shape, form in _DATE_FORMS.items()))
+
+    def move(day: Column) -> Column:
         inside = F.pmod(day, F.lit(_SPAN))
-        moved = feistel(F.floor(inside / _RIGHT_DAYS), inside % _RIGHT_DAYS,
-                        F.lit(_LEFT_DAYS), F.lit(_RIGHT_DAYS), key, "date")
-        days = (day - inside + moved["l"] * _RIGHT_DAYS + moved["r"]).cast("int")
-        out = F.when(found.contains(mark) & day.between(0, 7 * _SPAN - 1),
-                     F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), days), form)).otherwise(out)
-    day_first = F.try_to_timestamp(found, F.lit(_DATE_FORMATS["/"])).isNotNull()
-    return F.when(found.contains("/") & ~day_first, _month_first(found, key)).otherwise(out)
+        moved = feistel(F.floor(inside / _RIGHT_DAYS), inside % _RIGHT_DAYS, F.lit(_LEFT_DAYS), F.lit(_RIGHT_DAYS), key, "date")
+        return F.date_add(first, (day - inside + moved["l"] * _RIGHT_DAYS + moved["r"]).cast("int"))
+
+    day = F.datediff(F.try_to_timestamp(found, form).cast("date"), first)
+    moved = F.when(day.between(0, 7 * _SPAN - 1), F.call_function("date_format", move(day), form)).otherwise(found)
+    return F.when(found.contains("/") & day.isNull(), _month_first(found, key)).otherwise(moved)
 
 
 def _month_first(found: Column, key: Column) -> Column:
     """A date whose second number is over 12 becomes another such date, so it can't be read day first either."""
-    form, first = "MM/dd/yyyy", F.lit(_FIRST_DAY).cast("date")
-    date = F.try_to_timestamp(found, F.lit(form)).cast("date")
+    first, form = F.lit(_FIRST_DAY).cast("date"), F.when(found.rlike("^[0-9]{2}/"), "MM/dd/yyyy").otherwise("M/dd/yyyy")
+    date = F.try_to_timestamp(found, form).cast("date")
     day = F.datediff(date, first)
     month = F.pmod(F.year(date) - int(_FIRST_DAY[:4]), F.lit(28)) * 12 + F.month(date)
     place = F.pmod(day, F.lit(_SPAN)) - 12 * month  # among the days over 12
@@ -169,7 +200,7 @@ def _month_first(found: Column, key: Column) -> Column:
 
     inside = F.transform(F.array(moved), lambda x: nth(x["l"] * _LATE_RIGHT + x["r"]))[0]
     days = (day - F.pmod(day, F.lit(_SPAN)) + inside).cast("int")
-    return F.when(day.between(0, 7 * _SPAN - 1), F.date_format(F.date_add(first, days), form)).otherwise(found)
+    return F.when(day.between(0, 7 * _SPAN - 1), F.call_function("date_format", F.date_add(first, days), form)).otherwise(found)
 
 
 def _secret(found: Column, key: Column) -> Column:
@@ -190,22 +221,25 @@ def pseudonym(found: Column, key: Column) -> Column:
             .when(whole("secret") | whole("cloud_key") | whole("hex_key"), _secret(found, key))
             .when(whole("iban"), _iban(found, key))
             .when(whole("ip"), _ip(found, key))
+            .when(whole("ip6"), _ip6(found, key))
             .when(whole("date"), _date(found, key))
             .when(whole("card"), _card(found, key))
             .when(whole("phone"), _phone(found, key))
-            .otherwise(_refill(found, permute_digits(_digits(found), key, "social"))))
+            .otherwise(_social(found, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_chars`` brought in line if there is one.
 
-    Null texts stay null.  Each match is exchanged in place; all other characters stay.
+    Null texts stay null, and repeated rows get equal pseudonyms.  Each match is exchanged in place; all other
+    characters stay.  The key is read from a table of one row, so plans and event logs don't show it.
     """
     text = F.col("text")
-    changed = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, F.lit(key)))
+    docs = docs.withColumn("__key", docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    changed = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, F.col("__key")))
     pieces = F.zip_with(F.split(text, ANY, -1), changed, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    # Every pattern needs a digit or an at sign; most texts have neither.
-    out = docs.withColumn("text", F.when(text.rlike("[0-9@]"), F.array_join(pieces, "")).otherwise(text))
+    # Every pattern needs a digit or an at sign; many texts have neither.
+    out = docs.withColumn("text", F.when(text.rlike("[0-9@]"), F.array_join(pieces, "")).otherwise(text)).drop("__key")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
 
