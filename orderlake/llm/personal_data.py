@@ -42,7 +42,7 @@ PATTERNS = {
     "date": r"(?<![0-9A-Za-z./])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?:\.[0-9]{1,2}\.|/[0-9]{1,2}/)[0-9]{4})(?![./]?[0-9])"
             rf"|\b(?:{_MONTHS}) [0-9]{{1,2}}, [0-9]{{4}}(?![0-9])|(?<![0-9])[0-9]{{1,2}} (?:{_MONTHS}) [0-9]{{4}}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,12}(?:[ .-][0-9]{2,4}){0,4}(?![0-9])"
-             r"|(?<![0-9A-Za-z])00[1-9][0-9]{0,2}(?:[ .-][0-9]{2,5}){2,5}(?![0-9])"
+             r"|(?<![0-9A-Za-z])(?!00[1-9]-[0-9]{2}-)00[1-9][0-9]{0,2}(?:[ .-][0-9]{2,8}){2,5}(?![0-9])"
              r"|(?<![0-9A-Za-z])\(0[0-9]{1,4}\) ?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
