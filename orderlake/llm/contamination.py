@@ -4,8 +4,8 @@ An item occurs in a text if some stretch of it can be turned into the item with
 at most ``EDIT_RATE`` edits a character.  Such a stretch shares many character
 q-grams with the item, at least ``m - q + 1 - k * q`` for an item of ``m``
 characters and ``k`` edits, and these lie on neighbouring diagonals.  So shared
-q-grams are counted in overlapping bands of diagonals, and only bands that
-reach the bound are aligned with the item.
+q-grams are counted in overlapping bands of diagonals.  Only bands that
+reach the bound, and whose missing q-grams ``k`` edits can explain, are aligned with the item.
 
 A text may also quote a part of an item only.  So each stretch of an item that has
 ``PART_WORDS`` words, or ``PART_CHARS`` characters if these are fewer, is searched
@@ -139,6 +139,12 @@ def _parts(item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[use], stop[use]
 
 
+def _least_edits(places: np.ndarray, grams: int) -> int:
+    """How many edits it takes at least to lose all q-grams but those at ``places``: one edit loses ``Q`` in a row at most."""
+    lost = np.diff(np.unique(places), prepend=-1, append=grams) - 1
+    return int((-(-lost // Q)).sum())
+
+
 class PassageIndex:
     """The q-grams of a block of items, with where each occurs."""
 
@@ -205,7 +211,9 @@ class PassageIndex:
         hit = np.cumsum(hit)
         spare = hit[stop - Q + 1] - hit[start] - least
         for p in np.argsort(-spare, kind="stable")[:np.count_nonzero(spare >= 0)]:
-            a, k = int(start[p]), int(budget[p])
+            a, k, grams = int(start[p]), int(budget[p]), int(stop[p] - start[p]) - Q + 1
+            if _least_edits(places[(places >= a) & (places < a + grams)] - a, grams) > k:
+                continue
             aligned = align(self.items[i][a:stop[p]], text, low + a - k, high + a + k, k)
             if aligned:
                 return aligned
@@ -225,6 +233,9 @@ class PassageIndex:
                 continue
             for i, low, high in self._bands(item, diagonal, self.budgets, self.least):
                 budget = int(self.budgets[i])
+                shared = place[(item == i) & (diagonal >= low) & (diagonal <= high)]
+                if _least_edits(shared, len(self.items[i]) - Q + 1) > budget:
+                    continue
                 aligned = align(self.items[i], part, low - budget, high + budget, budget)
                 if aligned:
                     edits, a, b = aligned
