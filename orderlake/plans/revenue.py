@@ -18,7 +18,8 @@ LEVELS = ("all", "country", "city", "postal_code")
 TREND_WEEKS = 6
 
 
-def _orders_usd(t: Tables, *fields: str) -> DataFrame:
+def orders_usd(t: Tables, *fields: str) -> DataFrame:
+    """Each order once, with ``fields`` and its total in ``usd``."""
     o = orders.known_orders(t.bronze_orders, *fields, "paymentMethod", "totalAmount")
     usd = F.coalesce(F.nanvl("totalAmountUSD", F.lit(None).cast("double")), F.lit(0.0))
     return enrich.with_usd(o, t.coin_rates, keep_currency=False).withColumn("usd", usd)
@@ -31,7 +32,7 @@ def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     levels come from one pass over few rows.
     """
     t = Tables(spark, folder)
-    per_address = _orders_usd(t, "shippingAddress").groupBy("shippingAddress").agg(
+    per_address = orders_usd(t, "shippingAddress").groupBy("shippingAddress").agg(
         F.count(F.lit(1)).alias("n"), *exact_sum_parts("usd"))
     places = dims.places(t.place_lookup)
     joined = per_address.join(places, per_address["shippingAddress"] == places["address"], "left")
@@ -44,7 +45,7 @@ def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """USD of cancelled orders that were already paid, per customer and month; month null where the time isn't valid."""
-    o = _orders_usd(Tables(spark, folder), "customerId", "orderDate", "paymentStatus", "orderStatus")
+    o = orders_usd(Tables(spark, folder), "customerId", "orderDate", "paymentStatus", "orderStatus")
     o = o.filter("paymentStatus = 'PAID' and orderStatus = 'CANCELLED'")
     month = F.trunc(F.to_date(order_time("orderDate")), "month")
     return o.groupBy("customerId", month.alias("month")).agg(
@@ -82,7 +83,7 @@ def unusual_order_days(spark: SparkSession, folder: str, spreads: float = 5.0) -
     return with_trend(days, "n_orders").select("order_date", "n_orders", "expected", unusual.alias("unusual"))
 
 
-_USD = f"""
+ORDERS_USD = f"""
 {sql.FIRST_COPIES},
 usd AS (
   SELECT f.parsedValue AS v, CASE WHEN f.parsedValue.totalAmount IS NULL OR isnan(f.parsedValue.totalAmount) THEN 0
@@ -92,7 +93,7 @@ usd AS (
 )"""
 
 REVENUE_SUBTOTALS_SQL = f"""
-WITH {_USD}, {sql.PLACES},
+WITH {ORDERS_USD}, {sql.PLACES},
 p AS (SELECT usd, {', '.join(f"{sql.place_part('display_name', i)} AS {c}" for i, c in enumerate(('city', 'postal_code', 'country')))}
   FROM usd LEFT JOIN places ON v.shippingAddress = address)
 SELECT 'all' AS level, NULL AS country, NULL AS city, NULL AS postal_code, count(*) AS n_orders, {sql.exact_sum('usd')} AS revenue_usd FROM p
@@ -102,7 +103,7 @@ UNION ALL SELECT 'postal_code', country, city, postal_code, count(*), {sql.exact
 """
 
 REFUND_EXPOSURE_SQL = f"""
-WITH {_USD}
+WITH {ORDERS_USD}
 SELECT v.customerId AS customerId, CAST(date_trunc('month', {sql.order_time('v.orderDate')}) AS DATE) AS month,
   count(*) AS n_orders, {sql.exact_sum('usd')} AS refund_usd
 FROM usd WHERE v.paymentStatus = 'PAID' AND v.orderStatus = 'CANCELLED' GROUP BY 1, 2
