@@ -160,7 +160,7 @@ def conform(decoded: DataFrame, registry: Registry, target_id: int | None = None
     cols = []
     for f in target:
         name = f["name"]
-        spark_type = avro.to_spark_ddl(f["schema"])
+        spark_type = avro.to_spark_ddl(f["type"])
         value = F.col(f"parsedValue.{name}") if name in have else F.lit(None)
         lacking = [sid for sid, names in present.items() if name not in names]
         if lacking and "default" in f:
