@@ -53,7 +53,10 @@ def test_empty_table(spark):
     assert near_duplicates.copy_groups(none).count() == near_duplicates.drop_copies(none).count() == 0
 
 
-def test_banded_alignment_equals_full_table():
+@pytest.mark.parametrize("long", [1, near_duplicates._LONG])
+def test_banded_alignment_equals_full_table(long, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_LONG", long)
+    monkeypatch.setattr(near_duplicates, "_STEP", 3)
     rng = np.random.default_rng(0)
     for _ in range(300):
         a = rng.integers(0, 6, rng.integers(0, 30)).astype(np.uint16)
