@@ -49,11 +49,6 @@ def unframe(records: DataFrame) -> DataFrame:
     )
 
 
-def route(unframed: DataFrame, schema_id_value: int) -> DataFrame:
-    """Rows of one writer version (``valueSchemaId`` as decimal text)."""
-    return unframed.filter(F.col("valueSchemaId") == F.lit(str(schema_id_value)))
-
-
 class Registry:
     """Writer schemas by id, read from a ``(schema_id, version, schema_json)`` table.
 
