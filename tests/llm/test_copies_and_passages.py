@@ -48,6 +48,18 @@ def test_one_row_of_each_class_stays(docs):
     assert ids.count(None) == 1
 
 
+def test_scattered_edits(spark):
+    """Texts that barely match, or barely don't, whatever words they have in common with others."""
+    rng, rows, expected = random.Random(5), [], {}
+    for i, n in enumerate([5, 10, 20, 63, 64, 70, 125, 130, 200, 255, 256, 300] * 3):
+        text = rng.choices(words(100, 40), k=n) if i % 3 == 0 else words(200 + i, n)
+        for j, changed in enumerate((0, n // 5, n // 5 + 1)):
+            rows.append((3 * i + j, edited(text, rng.sample(range(n), changed)).replace("changed", f"new{i}x{j}x")))
+            expected[3 * i + j] = 3 * i + (j if j == 2 else 0)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert classes == expected
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.copy_groups(none).count() == near_duplicates.drop_copies(none).count() == 0
