@@ -59,7 +59,7 @@ def _add_lines(source: DataFrame, lines: F.Column, refined: Callable[[DataFrame]
     if stored is not None:
         have = stored.groupBy("batch_id").count()
         batches = batches.join(have, "batch_id", "left").filter("lines > coalesce(count, 0)")
-    batches = batches.select("batch_id")
+    batches = sinks.stored(batches.select("batch_id"), "batches")
     rows = refined(source.join(batches, "batch_id", "left_semi"))
     if stored is not None:  # an earlier run may have stopped halfway through a batch
         part = stored.join(batches, "batch_id", "left_semi").select(*LINE_KEY)
@@ -82,7 +82,8 @@ def load_topic(t: Tables, database: str) -> None:
     _add_lines(spark.table(bronze), n_items("parsedValue.items"),
                lambda rows: refine.silver_rows(rows, t.products, t.coin_rates, RECORD_KEY), silver)
     _add_lines(spark.table(silver), F.lit(1),
-               lambda rows: refine.gold_rows(rows, enrich.resolve_addresses(rows, t.place_lookup), RECORD_KEY), gold)
+               lambda rows: refine.gold_rows(
+                   rows, sinks.stored(enrich.resolve_addresses(rows, t.place_lookup), "addresses"), RECORD_KEY), gold)
     timed = spark.table(gold).filter("orderDateTime is not null").withColumn("w", F.lit(1))
     sinks.writer(fraud.velocity(timed), "overwrite").saveAsTable(alerts)
 
