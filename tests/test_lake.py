@@ -88,3 +88,22 @@ def test_purge_keeps_what_silver_lacks(spark, folder, monkeypatch):
     left = {r.batch_id: r["count"] for r in spark.table(tables[0]).groupBy("batch_id").count().collect()}
     assert left == {"empty": 1, "late": 2}
     assert Tables(spark, changed).bronze_orders.count() == 6
+
+
+def test_rows_are_not_shuffled_by_batch(spark, folder, monkeypatch):
+    """One load is one batch: a single task would get all its rows."""
+    plans, append = [], lake._append
+
+    def note(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(rows, *args)
+
+    monkeypatch.setattr(lake, "_append", note)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        lake.topic_to_gold(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 4
+    assert not [p for p in plans if "hashpartitioning(batch_id" in p]
