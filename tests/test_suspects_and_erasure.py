@@ -58,3 +58,17 @@ def test_erased_customers_leave_all_layers(spark, layers):
 def test_nearly_equal_ids_stay(layers):
     assert {r.n_erased for r in layers.erase([" 1 ", "01", ""]).collect()} == {0}
     assert layers.table("bronze").count() == 6
+
+
+def test_silver_is_stored_without_a_shuffle(spark, sf0001, monkeypatch):
+    plans, writer = [], erasure.sinks.writer
+
+    def note(rows, mode):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows, mode)
+
+    monkeypatch.setattr(erasure.sinks, "writer", note)
+    layers = erasure.CustomerLayers(Tables(spark, sf0001))
+    assert ["REBALANCE" in p for p in plans] == [True, False, True, True]
+    moved = layers.table("silver").filter(F.col(erasure.PART) != erasure._part("customerId"))
+    assert moved.isEmpty() and not layers.table("silver").isEmpty()
