@@ -60,6 +60,14 @@ def test_scattered_edits(spark):
     assert classes == expected
 
 
+def test_few_lookups_for_texts_of_rare_words():
+    """A word that some other texts have is looked up alone; pairs of such words took several times the text's size."""
+    words = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64)
+    keys, place, shared, wanted = near_duplicates.lookups(words, np.full(near_duplicates._BINS, 20, np.int32), 0.8)
+    assert wanted == shared == len(keys) - 60 and len(keys) < 80
+    assert len(set(place)) == len(keys) and place.min() >= 0
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.copy_groups(none).count() == near_duplicates.drop_copies(none).count() == 0
