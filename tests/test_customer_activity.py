@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,13 @@ def test_lapsed_customers_return_and_restart(spark, tmp_path):
         seen.append(sorted((r.customerId, (r.last_seen - r.first_seen).days, r.n_orders) for r in found))
     assert seen == [[], [("2", 0, 1), ("3", 0, 1)], [("1", 49, 3), ("2", 0, 1), ("3", 0, 1)]]
     assert os.path.exists(f"{base}/ck/state")
+
+
+def test_busy_customer_reaches_the_state_in_few_rows():
+    """Made-up orders: each row that reaches the state copies the orders before it."""
+    rows = [("1", f"o{i % 900}", i) for i in range(1000)] + [("1", None, 5000), ("2", "x", 7), (None, "y", 9000)]
+    batches = pa.Table.from_pylist([dict(zip(("customerId", "orderId", "at"), r)) for r in rows]).to_batches(max_chunksize=100)
+    found = [r for b in lapsed._sum_up(1000)(iter(batches)) for r in b.to_pylist()]
+    micros = lambda t: round((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1e6)
+    assert [(r["customerId"], micros(r["at"]), r["stay"], len(r["orderIds"])) for r in found] == [
+        ("1", 0, 999, 900), ("1", 5000, 0, 0), ("2", 7, 0, 1), (None, 9000, 0, 0)]
