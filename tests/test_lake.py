@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators import enrich
 from orderlake.operators import wire as records
 from orderlake.plans import lake, wire
 from orderlake.sources import sinks
@@ -107,3 +108,17 @@ def test_rows_are_not_shuffled_by_batch(spark, folder, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(plans) == 4
     assert not [p for p in plans if "hashpartitioning(batch_id" in p]
+
+
+def test_rows_of_one_address_are_dealt_out(spark):
+    """Made-up rows that all go to one address, joined with a table that isn't broadcast."""
+    rows = spark.range(4000).withColumn("shippingAddress", F.lit("1 Main St"))
+    places = spark.createDataFrame([("1 Main St", "Alpha", "1", "Xland")], "shippingAddress string, city string, postal_code string, country string")
+    found = enrich.with_location(rows, places.hint("merge")).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in found.filter("city = 'Alpha'").groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(sizes) == 4000 and len(sizes) > 1
