@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from orderlake.llm import arrays, contamination, near_duplicates
@@ -68,6 +69,21 @@ def test_few_lookups_for_texts_of_rare_words():
     assert len(set(place)) == len(keys) and place.min() >= 0
 
 
+def test_exact_search_sends_less_than_the_texts():
+    """One row for each word, and one for each two texts that share one, took several times the texts' size."""
+    rng = random.Random(8)
+    vocabulary = words(70, 3000)  # made up; each word is in about a sixth of the texts
+    texts = [" ".join(rng.choices(vocabulary, k=500)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], ["node", "text"])
+    sent = pa.Table.from_batches(near_duplicates._by_class(np.full(near_duplicates._BINS, 30, np.int32), 0.8, 0.1)(iter([batch])))
+    assert len(sent) < 10 * len(texts) and sent.nbytes < sum(map(len, texts))
+    rows = sent.append_column("component", sent["node"]).append_column("part", pa.array([0] * len(sent)))
+    for size in set(sent["size"].to_pylist()):
+        for group in range(near_duplicates._GROUPS):
+            chosen = rows.filter((pc.field("size") == size) & (pc.field("classes") == group))
+            assert not len(chosen) or not len(near_duplicates._meet(0.8)(chosen))
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.copy_groups(none).count() == near_duplicates.drop_copies(none).count() == 0
